@@ -1,0 +1,82 @@
+"""MLlib's own classifiers on the same inputs, as yardsticks for the regularised trees."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendprint.cluster import new_folder
+from spendprint.columns import BUSINESS, CARD, TARGET
+from spendprint.learning.boosting import require_both_classes
+from spendprint.learning.scoring import select_inputs
+from spendprint.learning.trees import TreeModel
+from spendprint.settings import Binning, BoostingSettings
+from spendprint.sources import files
+from spendprint.sources.models import model_from_nodes
+
+
+def with_feature_vector(cards: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Card, target and the vector column ``features`` that MLlib's estimators read."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return assembler.transform(select_inputs(cards, features, [CARD, TARGET])).select(CARD, TARGET, "features")
+
+
+def logistic_scores(cards: DataFrame, features: Sequence[str], weight_penalty: float = 0.005) -> DataFrame:
+    """Every card's ``score`` under a ridge logistic regression on the standardised features.
+
+    It minimises the mean log loss plus ``weight_penalty`` times the sum of the squared weights.
+    """
+    require_both_classes(cards)
+    vectors = with_feature_vector(cards, features)
+    # MLlib halves its penalty. With no tolerance it runs until the loss stops falling.
+    model = LogisticRegression(labelCol=TARGET, regParam=2 * weight_penalty, tol=0.0, maxIter=500).fit(vectors)
+    return model.transform(vectors).select(CARD, TARGET, vector_to_array("probability")[BUSINESS].alias("score"))
+
+
+def mllib_classifier(settings: BoostingSettings, binning: Binning = Binning()) -> GBTClassifier:
+    """MLlib's boosted trees with the settings they support, which exclude the penalties and the leaf cap."""
+    return GBTClassifier(
+        labelCol=TARGET,
+        maxIter=settings.rounds,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy=str(float(settings.feature_fraction)),
+        maxBins=binning.max_bins,
+        seed=settings.seed,
+    )
+
+
+def fit_mllib_trees(cards: DataFrame, features: Sequence[str], settings: BoostingSettings) -> TreeModel:
+    """Fit MLlib's boosted trees, as a model that can be stored, scored and explained like any other."""
+    require_both_classes(cards)
+    fitted = mllib_classifier(settings).fit(with_feature_vector(cards, features))
+    return from_mllib(cards.sparkSession, fitted, features)
+
+
+def from_mllib(spark: SparkSession, fitted: GBTClassificationModel, features: Sequence[str]) -> TreeModel:
+    """Convert a fitted MLlib model by way of the node table that it saves."""
+    folder = new_folder(spark, "mllib-trees")
+    fitted.save(folder)
+    is_split = F.col("leftChild") >= 0
+    # MLlib's raw prediction is half the log-odds.
+    leaf_value = 2 * F.lit(fitted.treeWeights)[F.col("treeID")] * F.col("prediction")
+    nodes = (
+        spark.read.parquet(files.join(folder, "data"))
+        .select("treeID", "nodeData.*")
+        .select(
+            (F.col("treeID") + 1).alias("round_no"),
+            F.col("id").alias("node_id"),
+            F.get(F.lit(list(features)), F.col("split.featureIndex")).alias("feature"),
+            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            F.when(is_split, F.col("leftChild")).alias("left_id"),
+            F.when(is_split, F.col("rightChild")).alias("right_id"),
+            F.when(~is_split, leaf_value).alias("leaf_value"),
+            F.col("rawCount").alias("cover"),
+            F.when(is_split, F.col("gain") * F.col("rawCount")).alias("gain"),
+        )
+    )
+    return model_from_nodes(nodes, features, base_margin=0.0)
