@@ -45,7 +45,15 @@ def append_rows(rows: DataFrame, folder: str, trigger: Trigger) -> LiveTable:
 def upsert_aggregates(aggregates: DataFrame, keys: Sequence[str], folder: str, trigger: Trigger) -> LiveTable:
     """Keep a table equal to a streaming aggregate, writing only the groups that change."""
     table = KeyedTable(aggregates.sparkSession, table_path(folder), aggregates.schema, keys)
-    return LiveTable(apply_batches(aggregates, table.upsert, folder, trigger), table.read)
+
+    def apply(batch: int, changed: DataFrame) -> None:
+        if table.accepts(batch):
+            table.upsert(batch, changed)
+        else:
+            # A replayed batch is stored already, but the aggregate's state advances only if it is computed.
+            changed.write.format("noop").mode("append").save()
+
+    return LiveTable(apply_batches(aggregates, apply, folder, trigger), table.read)
 
 
 def apply_batches(
