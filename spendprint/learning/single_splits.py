@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendprint.columns import TARGET
@@ -23,35 +23,41 @@ def best_splits(
     values = score_counts(feature_values(cards, features, [TARGET]), ["feature"], "value")
     running = with_running_totals(values, ["feature"], [F.asc_nulls_last("score")], CLASS_COUNTS)
 
-    all_positives = F.col("positives_total")
-    all_cards = all_positives + F.col("negatives_total")
-    prior = all_positives / all_cards
-
-    def leaf(rows: Column, positives: Column) -> tuple[Column, Column]:
-        """The worth and the value of a leaf. Before the first round every card's score is the prior."""
-        gradient = rows * prior - positives
-        excess = F.signum(gradient) * F.greatest(F.abs(gradient) - settings.l1, F.lit(0.0))
-        step = F.try_divide(excess, rows * prior * (1 - prior) + settings.l2)
-        return excess * step, 0.0 - settings.learning_rate * step
-
-    left_positives = F.col("positives_before") + F.col("positives")
-    left_cards = left_positives + F.col("negatives_before") + F.col("negatives")
-    right_cards = all_cards - left_cards
-    left_worth, left_value = leaf(left_cards, left_positives)
-    right_worth, right_value = leaf(right_cards, all_positives - left_positives)
-    gain = left_worth + right_worth - leaf(all_cards, all_positives)[0]
-    splits = running.select(
+    # Before the first round, every card's score is the share of positives.
+    cuts = running.selectExpr(
         "feature",
-        F.col("score").alias("threshold"),
-        gain.alias("gain"),
-        left_cards.alias("left_cards"),
-        right_cards.alias("right_cards"),
-        left_value.alias("left_value"),
-        right_value.alias("right_value"),
-    ).where((F.least("left_cards", "right_cards") >= settings.min_leaf_rows) & (F.col("gain") > MIN_GAIN))
-
-    best = splits.groupBy("feature").agg(
-        F.min_by(F.struct(*splits.columns[1:]), F.struct(-F.col("gain"), "threshold")).alias("best")
+        "score AS threshold",
+        "positives_total + negatives_total AS whole_cards",
+        "positives_total AS whole_positives",
+        "positives_before + positives + negatives_before + negatives AS left_cards",
+        "positives_before + positives AS left_positives",
+        "whole_cards - left_cards AS right_cards",
+        "whole_positives - left_positives AS right_positives",
+        "whole_positives / whole_cards AS prior",
+    )
+    for side in ("whole", "left", "right"):
+        residual = f"{side}_positives - {side}_cards * prior"
+        cuts = cuts.selectExpr(
+            "*",
+            f"sign({residual}) * greatest(abs({residual}) - {settings.l1}D, 0) AS {side}_descent",
+            f"try_divide({side}_descent, {side}_cards * prior * (1 - prior) + {settings.l2}D) AS {side}_step",
+        )
+    split = F.struct(
+        "threshold",
+        "gain",
+        "left_cards",
+        "right_cards",
+        (settings.learning_rate * F.col("left_step")).alias("left_value"),
+        (settings.learning_rate * F.col("right_step")).alias("right_value"),
+    )
+    best = (
+        cuts.where(F.least("left_cards", "right_cards") >= settings.min_leaf_rows)
+        .withColumn(
+            "gain", F.expr("left_descent * left_step + right_descent * right_step - whole_descent * whole_step")
+        )
+        .groupBy("feature")
+        .agg(F.max_by(split, F.struct("gain", -F.col("threshold"))).alias("best"))
+        .where(F.col("best.gain") > MIN_GAIN)
     )
     every_feature = cards.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(features))).alias("feature")

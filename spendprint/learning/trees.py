@@ -1,7 +1,7 @@
 """The classifier as a value: a starting margin and a list of decision trees.
 
 A model's size is set by its hyperparameters and never by the data, so it can be sent to every task.
-Inside a task, ``columns`` holds one array per feature; the arrays need only broadcast together.
+Inside a task, ``columns`` holds a batch of cards as one array per feature.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,6 +12,12 @@ import numpy as np
 LEAF = -1
 
 Columns = Sequence[np.ndarray]
+ByFeature = dict[int, np.ndarray]
+
+
+def _either(goes_left: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The same as ``np.where``, which is many times slower on an unpredictable condition."""
+    return right ^ goes_left.view(np.uint8) * (left ^ right)
 
 
 @dataclass
@@ -62,15 +68,26 @@ class Tree:
 
     def leaf_reached(self, columns: Columns) -> np.ndarray:
         """The node at which each row ends."""
+        return self.leaves_reached(columns, {})[0]
+
+    def leaves_reached(self, columns: Columns, substitutes: ByFeature) -> tuple[np.ndarray, ByFeature]:
+        """Where each row ends, and where it would if one feature at a time took its substitute values.
+
+        Features on which the tree does not split are left out of the second result.
+        """
         node_number = np.min_scalar_type(len(self)).type
 
-        def below(node: int) -> np.ndarray:
-            if self.feature[node] == LEAF:
-                return node_number(node)
-            goes_left = (columns[self.feature[node]] <= self.threshold[node]).view(np.uint8)
-            on_the_right = below(self.right[node])
-            # The same as np.where, which is many times slower on an unpredictable condition.
-            return on_the_right ^ goes_left * (on_the_right ^ below(self.left[node]))
+        def below(node: int) -> tuple[np.ndarray, ByFeature]:
+            feature, threshold = self.feature[node], self.threshold[node]
+            if feature == LEAF:
+                return node_number(node), {}
+            (left, left_if), (right, right_if) = below(self.left[node]), below(self.right[node])
+            goes_left = columns[feature] <= threshold
+            reached_if = {}
+            for changed in substitutes and substitutes.keys() & {feature, *left_if, *right_if}:
+                turn = substitutes[feature] <= threshold if changed == feature else goes_left
+                reached_if[changed] = _either(turn, left_if.get(changed, left), right_if.get(changed, right))
+            return _either(goes_left, left, right), reached_if
 
         return below(0)
 
@@ -121,8 +138,21 @@ class TreeModel:
             margins = margins + tree.output(columns)
             yield margins
 
+    def margins_with_substitutes(self, columns: Columns, substitutes: ByFeature) -> ByFeature:
+        """For one feature at a time, the margins if it took its substitute values and the others stayed.
+
+        A feature's substitutes, and so its margins, have one row per variant to try.
+        """
+        start = self._starting_margins(columns)
+        margins = {feature: np.tile(start, (len(values), 1)) for feature, values in substitutes.items()}
+        for tree in self.trees:
+            usual, changed = tree.leaves_reached(columns, substitutes)
+            for feature, own in margins.items():
+                own += np.take(tree.value, changed.get(feature, usual))
+        return margins
+
     def _starting_margins(self, columns: Columns) -> np.ndarray:
-        return np.full(np.broadcast_shapes(*(column.shape for column in columns)), self.base_margin, float)
+        return np.full(len(columns[0]), self.base_margin, float)
 
 
 @dataclass(frozen=True)

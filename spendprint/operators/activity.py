@@ -9,7 +9,7 @@ from spendprint.functions.clock import calendar_date, iso_weekday, whole_minutes
 from spendprint.functions.payments import is_foreign, is_night, is_online
 from spendprint.operators.joins import HOT_KEY_ROWS, by_key_size
 from spendprint.operators.ordering import with_position
-from spendprint.operators.profiles import gap_before_minute, minute_summaries
+from spendprint.operators.profiles import gap_before_summary, minute_summaries
 from spendprint.settings import PaymentRules
 
 
@@ -64,7 +64,7 @@ def gap_statistics(payments: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> Dat
     def minute_by_minute(rows: DataFrame) -> DataFrame:
         return _gap_distribution(
             minute_summaries(rows).select(
-                CARD, gap_before_minute().alias("gap"), (F.col("payments") - 1).alias("further_zeros")
+                CARD, gap_before_summary().alias("gap"), (F.col("payments") - 1).alias("further_zeros")
             )
         )
 

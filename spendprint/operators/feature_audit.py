@@ -1,8 +1,11 @@
 """What the features of a profile table say before any model is fitted: leaks, redundancy and drift."""
 
 from collections.abc import Collection, Sequence
-from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,14 +76,26 @@ def class_summary(profiles: DataFrame) -> DataFrame:
 def correlations(profiles: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation of every pair of features; null if either is constant."""
     features = sorted(feature_names(profiles))
-    return _pairwise_correlation(profiles, features, "pearson").join(
-        _pairwise_correlation(_mean_ranks(profiles, features), features, "spearman"),
-        ["feature_a", "feature_b"],
-    )
+    if len(profiles.take(2)) < 2:
+        pearson = spearman = np.full((len(features), len(features)), np.nan)
+    else:
+        pearson = _correlation_matrix(profiles, features)
+        spearman = _correlation_matrix(_mean_ranks(profiles, features), features)
+    first, second = np.triu_indices(len(features), 1)
+    pairs = {
+        "feature_a": pa.array(features).take(first),
+        "feature_b": pa.array(features).take(second),
+        "pearson": pa.array(pearson[first, second], from_pandas=True),
+        "spearman": pa.array(spearman[first, second], from_pandas=True),
+    }
+    return profiles.sparkSession.createDataFrame(pa.table(pairs))
 
 
 def _mean_ranks(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The profiles with every value replaced by its rank. Equal values share their mean rank."""
+    """The profiles with every value replaced by its rank. Equal values share their mean rank.
+
+    MLlib's own ranking gathers all cards with the same value, such as 0, on one task.
+    """
     values = feature_values(profiles, features, [CARD])
     ranks = with_running_totals(
         values.groupBy("feature", "value").count(), ["feature"], ["value"], ["count"]
@@ -91,15 +106,9 @@ def _mean_ranks(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _pairwise_correlation(rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
-    # Plain corr() raises a division error on a constant column.
-    pairs = [
-        f"struct('{a}', '{b}', try_divide(covar_pop(`{a}`, `{b}`), stddev_pop(`{a}`) * stddev_pop(`{b}`)))"
-        for a, b in combinations(features, 2)
-    ]
-    return rows.agg(F.expr(f"array({', '.join(pairs)})").alias("pairs")).select(
-        F.inline("pairs").alias("feature_a", "feature_b", name)
-    )
+def _correlation_matrix(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
+    vectors = rows.select(array_to_vector(F.array(*features)).alias("values"))
+    return Correlation.corr(vectors, "values").first()[0].toArray().clip(-1, 1)
 
 
 def drift(baseline: DataFrame, current: DataFrame, parts: int = 10) -> DataFrame:

@@ -1,30 +1,81 @@
 """One labelled behaviour profile per card.
 
 Ordinary cards are profiled in one shuffle and one sort. A pooled card can hold a large share of
-all payments, so its payments are first reduced to one summary per clock minute. That loses
+all payments, so its payments are first reduced to one *summary* per clock minute. That loses
 nothing: gaps are truncated to whole minutes, so every gap inside a minute is 0. What is then
 ordered per card is bounded by the calendar instead of by the card's volume.
 
-Summaries of separate deliveries can simply be put together, which is also how stored profiles are
-kept current without reading old payments again.
+Summaries of minutes merge into summaries of longer periods, and those merge in turn. That is also
+how stored profiles are kept current without reading old payments again.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from spendprint.columns import AMOUNT, CARD, CATEGORY, MERCHANT, TARGET, TIME
-from spendprint.functions.arithmetic import quotient, total
+from spendprint.columns import AMOUNT, CARD, CATEGORY, MERCHANT, TIME
 from spendprint.functions.clock import MICROS_PER_DAY, MICROS_PER_MINUTE, clock_micros, month_start
 from spendprint.functions.payments import is_advertising, is_business, is_night
 from spendprint.operators.joins import HOT_KEY_ROWS, by_key_size, join_on
-from spendprint.operators.ordering import preceding_rows
 from spendprint.settings import PaymentRules
 
 # Payments without a time come before all others and form a day of their own.
 _UNKNOWN_TIME = -MICROS_PER_DAY
 
+_SUMMARY_OF_PAYMENTS = (
+    "min(micros) AS first_micros",
+    "min(if(is_business, micros, NULL)) AS first_business_micros",
+    "max(micros) AS last_micros",
+    "count(*) AS payments",
+    "count_if(micros >= 0) AS timed",
+    "count_if(is_night) AS at_night",
+    "count_if(is_advertising) AS advertising",
+    "count_if(is_recurring) AS recurring",
+    "count(amount) AS amounts",
+    "coalesce(sum(amount), 0) AS amount_sum",
+    "max(amount) AS amount_max",
+    "var_pop(amount) * count(amount) AS squared_deviations",
+)
+_SUMMARY_OF_SUMMARIES = (
+    "min(first_micros) AS first_micros",
+    "min(first_business_micros) AS first_business_micros",
+    "max(last_micros) AS last_micros",
+    "sum(payments) AS payments",
+    "sum(timed) AS timed",
+    "sum(at_night) AS at_night",
+    "sum(advertising) AS advertising",
+    "sum(recurring) AS recurring",
+    "sum(amounts) AS amounts",
+    "sum(amount_sum) AS amount_sum",
+    "max(amount_max) AS amount_max",
+    "sum(squared_deviations) AS squared_deviations",
+    "sum(gap_minutes) AS gap_minutes",
+)
+
+# The features in table order, each from the summary of all of a card's payments.
+_FEATURES = {
+    "tx_count": "payments",
+    "amount_sum": "amount_sum",
+    "amount_mean": "try_divide(double(amount_sum), amounts)",
+    "amount_max": "amount_max",
+    "amount_std": "sqrt(try_divide(squared_deviations, amounts - 1))",
+    "merchant_nunique": "merchants",
+    "mcc_nunique": "categories",
+    "mcc_7311_share": "advertising / payments",
+    "night_tx_share": "at_night / payments",
+    "recurring_share": "recurring / payments",
+    "mean_time_diff_mins": "gap_minutes / greatest(timed - 1, 1)",
+    "max_daily_amount": "largest_day_amount",
+    "mean_daily_amount": "double(amount_sum) / days",
+    "max_tx_per_day": "most_day_payments",
+    "daily_tx_count_std": "sqrt(try_divide(abs(squared_day_payments - pow(payments, 2) / days), days - 1))",
+    "active_days": "days",
+    "mcc_diversity_index": "categories / payments",
+    "spend_velocity_per_active_day": "double(amount_sum) / days",
+}
+_DAILY_FIGURES = ("days", "largest_day_amount", "most_day_payments")
+
 
 def card_profiles(
     payments: DataFrame,
@@ -38,196 +89,151 @@ def card_profiles(
     payment, and business wins a tie. Whatever is undefined, such as the deviation of one amount,
     is 0. Payments without a card number form one profile that has no daily figures.
     """
-    return by_key_size(
-        payments,
-        keys,
-        ordinary=lambda rows: _profiles_in_one_pass(rows, rules, keys),
-        hot=lambda rows: profiles_from_summaries(
-            minute_summaries(rows, rules, keys), places_paid(rows, keys), keys
-        ),
-        hot_key_rows=hot_key_rows,
-    )
+
+    def in_one_pass(rows: DataFrame) -> DataFrame:
+        return _features(_summaries_with_places(rows, rules, keys), keys)
+
+    def minute_by_minute(rows: DataFrame) -> DataFrame:
+        summaries = period_summaries(minute_summaries(rows, rules, keys), keys)
+        return profiles_from_summaries(summaries, places_paid(rows, keys), keys)
+
+    return by_key_size(payments, keys, in_one_pass, minute_by_minute, hot_key_rows)
 
 
 def monthly_profiles(payments: DataFrame, rules: PaymentRules = PaymentRules()) -> DataFrame:
     """A separate profile for every card and calendar month. Payments without a time are left out."""
-    dated = payments.where(F.col(TIME).isNotNull()).withColumn("month_start", month_start(TIME))
+    dated = payments.dropna(subset=TIME).withColumn("month_start", month_start(TIME))
     return card_profiles(dated, rules, [CARD, "month_start"])
 
 
 def minute_summaries(
     payments: DataFrame, rules: PaymentRules = PaymentRules(), keys: Sequence[str] = (CARD,)
 ) -> DataFrame:
-    """All that a profile needs to know about the payments of one card in one clock minute."""
-    return (
-        _measurable(payments, rules, keys)
-        .groupBy(*keys, quotient(F.col("micros"), MICROS_PER_MINUTE).alias("minute"))
-        .agg(
-            *_payment_totals(),
-            F.max("micros").alias("last_micros"),
-            F.var_pop(AMOUNT).alias("amount_variance"),
-        )
-        .drop("minute")
+    """One summary per key and clock minute."""
+    minute = F.expr(f"micros div {MICROS_PER_MINUTE} AS minute")
+    minutes = _measurable(payments, rules, keys).groupBy(*keys, minute)
+    return _aggregate(minutes, *_SUMMARY_OF_PAYMENTS, "0L AS gap_minutes").drop("minute")
+
+
+def period_summaries(minutes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One summary per key, with daily figures, from the :func:`minute_summaries` of any deliveries."""
+    day = F.expr(f"first_micros div {MICROS_PER_DAY}")
+    days = _aggregate(_ready_to_add(minutes, keys).groupBy(*keys, day), *_SUMMARY_OF_SUMMARIES)
+    return _aggregate(
+        days.groupBy(*keys),
+        *_SUMMARY_OF_SUMMARIES,
+        "count(*) AS days",
+        "max(amount_sum) AS largest_day_amount",
+        "max(payments) AS most_day_payments",
+        "sum(pow(payments, 2)) AS squared_day_payments",
     )
 
 
-def places_paid(payments: DataFrame, keys: Sequence[str] = (CARD,)) -> DataFrame:
-    """The merchant and the category of every payment as rows of ``(is_merchant, place)``."""
-    places = F.stack(F.lit(2), F.lit(True), F.col(MERCHANT), F.lit(False), F.col(CATEGORY))
-    return payments.select(*keys, places.alias("is_merchant", "place"))
+def merged_periods(periods: DataFrame, keys: Sequence[str] = (CARD,)) -> DataFrame:
+    """One summary per key from :func:`period_summaries` that share no day, such as those of months."""
+    return _aggregate(
+        _ready_to_add(periods, keys).groupBy(*keys),
+        *_SUMMARY_OF_SUMMARIES,
+        "sum(days) AS days",
+        "max(largest_day_amount) AS largest_day_amount",
+        "max(most_day_payments) AS most_day_payments",
+        "sum(squared_day_payments) AS squared_day_payments",
+    )
 
 
-def gap_before_minute(keys: Sequence[str] = (CARD,)) -> Column:
-    """On minute summaries: whole minutes since the card's previous timed payment, null if none."""
-    previous = F.max("last_micros").over(preceding_rows(keys, ["first_micros"]))
-    return _gap_minutes(previous, F.col("first_micros"))
+def places_paid(payments: DataFrame, keys: Sequence[str] = (CARD,)) -> DataFrame:
+    """The distinct merchants and categories of each key, as rows of ``(is_merchant, place)``."""
+    places = f"stack(2, true, {MERCHANT}, false, {CATEGORY}) AS (is_merchant, place)"
+    return payments.selectExpr(*keys, places).distinct()
 
 
-def profiles_from_summaries(
-    minutes: DataFrame, places: DataFrame, keys: Sequence[str] = (CARD,)
-) -> DataFrame:
-    """Profiles from the :func:`minute_summaries` and :func:`places_paid` of one or more deliveries."""
-    card = preceding_rows(keys, ["first_micros"]).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    card_mean = F.try_divide(F.sum("amount_sum").over(card).cast("double"), F.sum("amounts").over(card))
-    offset = F.try_divide(F.col("amount_sum").cast("double"), "amounts") - card_mean
-    measured = minutes.select(
-        "*",
-        gap_before_minute(keys).alias("gap_minutes"),
-        (F.col("amounts") * (F.col("amount_variance") + offset**2)).alias("squared_deviations"),
-    )
-    days = measured.groupBy(*keys, quotient(F.col("first_micros"), MICROS_PER_DAY)).agg(*_merged_totals())
-    cards = days.groupBy(*keys).agg(
-        *_merged_totals(),
-        *_daily_statistics(F.col("amount_sum"), F.col("payments")),
-        F.sqrt(F.try_divide(F.sum("squared_deviations"), F.sum("amounts") - 1)).alias("amount_std"),
-    )
-    diversity = (
-        places.distinct()
-        .groupBy(*keys)
-        .agg(
-            F.count_if("is_merchant").alias("merchant_nunique"),
-            F.count_if(~F.col("is_merchant")).alias("mcc_nunique"),
-        )
+def profiles_from_summaries(summaries: DataFrame, places: DataFrame, keys: Sequence[str] = (CARD,)) -> DataFrame:
+    """Profiles from one summary per key and the :func:`places_paid`."""
+    diversity = _aggregate(
+        places.groupBy(*keys), "count_if(is_merchant) AS merchants", "count_if(NOT is_merchant) AS categories"
     )
-    return _features(join_on(cards, diversity, keys, "left"), keys)
+    return _features(join_on(summaries, diversity, keys, "left"), keys)
+
 
+def gap_before_summary(keys: Sequence[str] = (CARD,)) -> Column:
+    """On summaries: whole minutes since the key's previous timed payment, null if there is none."""
+    previous = f"max(last_micros) OVER ({_in_time_order(keys)} AND 1 PRECEDING)"
+    return F.expr(_gap_minutes(previous, "first_micros"))
 
-def _profiles_in_one_pass(payments: DataFrame, rules: PaymentRules, keys: Sequence[str]) -> DataFrame:
-    # Ordering by day first lets both windows share one sort.
-    in_time_order = Window.partitionBy(*keys).orderBy("day", "micros")
-    same_day = Window.partitionBy(*keys, "day")
-    previous = F.col("previous_micros")
-    opens_day = ~quotient(previous, MICROS_PER_DAY).eqNullSafe(F.col("day"))
-    cards = (
+
+def _summaries_with_places(payments: DataFrame, rules: PaymentRules, keys: Sequence[str]) -> DataFrame:
+    """One summary per key, with its numbers of distinct places, for keys that fit on one task."""
+    # Card numbers share long prefixes, so a leading hash makes them much cheaper to sort. Ordering
+    # by day lets both windows share that sort, and sets count values without a further shuffle.
+    card = ", ".join(["key_hash", *keys])
+    ordered = (
         _measurable(payments, rules, keys)
-        .withColumn("day", quotient(F.col("micros"), MICROS_PER_DAY))
-        .withColumn("previous_micros", F.lag("micros").over(in_time_order))
-        .withColumns({"day_amount": F.sum(AMOUNT).over(same_day), "day_rows": F.count("*").over(same_day)})
-        .groupBy(*keys)
-        .agg(
-            *_payment_totals(),
-            *_daily_statistics(F.zeroifnull("day_amount"), F.when(opens_day, F.col("day_rows"))),
-            F.stddev_samp(AMOUNT).alias("amount_std"),
-            F.sum(_gap_minutes(previous, F.col("micros"))).alias("gap_minutes"),
-            _distinct_values(MERCHANT).alias("merchant_nunique"),
-            _distinct_values(CATEGORY).alias("mcc_nunique"),
+        .selectExpr("*", f"xxhash64({', '.join(keys)}) AS key_hash", f"micros div {MICROS_PER_DAY} AS day")
+        .selectExpr("*", f"lag(micros) OVER (PARTITION BY {card} ORDER BY day, micros) AS previous")
+        .selectExpr(
+            "*",
+            f"sum(amount) OVER (PARTITION BY {card}, day) AS day_amount",
+            f"count(*) OVER (PARTITION BY {card}, day) AS day_payments",
         )
     )
-    return _features(cards, keys)
+    return _aggregate(
+        ordered.groupBy("key_hash", *keys),
+        *_SUMMARY_OF_PAYMENTS,
+        f"sum({_gap_minutes('previous', 'micros')}) AS gap_minutes",
+        f"1 + count_if(previous div {MICROS_PER_DAY} < day) AS days",
+        "max(coalesce(day_amount, 0)) AS largest_day_amount",
+        "max(day_payments) AS most_day_payments",
+        "sum(double(day_payments)) AS squared_day_payments",
+        f"size(collect_set({MERCHANT})) + max(bigint({MERCHANT} IS NULL)) AS merchants",
+        f"size(collect_set({CATEGORY})) + max(bigint({CATEGORY} IS NULL)) AS categories",
+    )
 
 
 def _measurable(payments: DataFrame, rules: PaymentRules, keys: Sequence[str]) -> DataFrame:
-    return payments.select(
-        *keys,
-        TARGET,
-        AMOUNT,
-        MERCHANT,
-        CATEGORY,
-        "is_recurring",
-        is_night(rules).alias("is_night"),
-        is_advertising(rules).alias("is_advertising"),
-        F.coalesce(clock_micros(TIME), F.lit(_UNKNOWN_TIME)).alias("micros"),
+    derived = {
+        "amount": F.col(AMOUNT),
+        "micros": F.coalesce(clock_micros(TIME), F.lit(_UNKNOWN_TIME)),
+        "is_business": is_business(),
+        "is_night": is_night(rules),
+        "is_advertising": is_advertising(rules),
+    }
+    return payments.withColumns(derived).select(*keys, MERCHANT, CATEGORY, "is_recurring", *derived)
+
+
+def _ready_to_add(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each summary the gap before it and its deviation from the key's mean, so that both add up."""
+    whole = f"OVER ({_in_time_order(keys)} AND UNBOUNDED FOLLOWING)"
+    own_mean = "try_divide(double(amount_sum), amounts)"
+    overall_mean = f"try_divide(double(sum(amount_sum) {whole}), sum(amounts) {whole})"
+    return summaries.withColumns(
+        {
+            "gap_minutes": F.col("gap_minutes") + F.zeroifnull(gap_before_summary(keys)),
+            "squared_deviations": F.expr(f"squared_deviations + amounts * pow({own_mean} - {overall_mean}, 2)"),
+        }
     )
 
 
-def _gap_minutes(previous: Column, current: Column) -> Column:
-    return F.when(previous != _UNKNOWN_TIME, quotient(current - previous, MICROS_PER_MINUTE))
-
-
-def _distinct_values(name: str) -> Column:
-    """Aggregate: null counts as a value. Unlike ``count_distinct``, it needs no further shuffle."""
-    return F.size(F.collect_set(name)) + F.max(F.col(name).isNull().cast("bigint"))
-
-
-def _payment_totals() -> list[Column]:
-    micros = F.col("micros")
-    return [
-        F.min(micros).alias("first_micros"),
-        F.min(F.when(is_business(), micros)).alias("first_business_micros"),
-        F.max(AMOUNT).alias("amount_max"),
-        F.count("*").alias("payments"),
-        F.count_if(micros != _UNKNOWN_TIME).alias("timed"),
-        F.count_if("is_night").alias("at_night"),
-        F.count_if("is_advertising").alias("advertising"),
-        F.count_if("is_recurring").alias("recurring"),
-        F.count(AMOUNT).alias("amounts"),
-        total(AMOUNT).alias("amount_sum"),
-    ]
-
-
-def _merged_totals() -> list[Column]:
-    counts = ("payments", "timed", "at_night", "advertising", "recurring", "amounts")
-    sums = ("amount_sum", "squared_deviations", "gap_minutes")
-    return [
-        F.min("first_micros").alias("first_micros"),
-        F.min("first_business_micros").alias("first_business_micros"),
-        F.max("amount_max").alias("amount_max"),
-        *(F.sum(name).alias(name) for name in counts + sums),
-    ]
-
-
-def _daily_statistics(day_amount: Column, day_rows: Column) -> list[Column]:
-    """Aggregates over a card's active days. ``day_rows`` must be non-null exactly once per day."""
-    return [
-        F.max(day_amount).alias("max_daily_amount"),
-        F.max(day_rows).alias("max_tx_per_day"),
-        F.stddev_samp(day_rows).alias("daily_tx_count_std"),
-        F.count(day_rows).alias("active_days"),
-    ]
-
-
-def _features(cards: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def daily(name: str) -> Column:
-        return F.when(F.col(CARD).isNotNull(), F.col(name))
-
-    payments = F.col("payments")
-    spend = F.col("amount_sum").cast("double")
-    spend_per_day = spend / daily("active_days")
-    features = {
-        "tx_count": payments,
-        "amount_sum": F.col("amount_sum"),
-        "amount_mean": F.try_divide(spend, "amounts"),
-        "amount_max": F.col("amount_max"),
-        "amount_std": F.col("amount_std"),
-        "merchant_nunique": F.col("merchant_nunique"),
-        "mcc_nunique": F.col("mcc_nunique"),
-        "mcc_7311_share": F.col("advertising") / payments,
-        "night_tx_share": F.col("at_night") / payments,
-        "recurring_share": F.col("recurring") / payments,
-        "mean_time_diff_mins": F.try_divide("gap_minutes", F.col("timed") - 1),
-        "max_daily_amount": daily("max_daily_amount"),
-        "mean_daily_amount": spend_per_day,
-        "max_tx_per_day": daily("max_tx_per_day"),
-        "daily_tx_count_std": daily("daily_tx_count_std"),
-        "active_days": daily("active_days"),
-        "mcc_diversity_index": F.col("mcc_nunique") / payments,
-        "spend_velocity_per_active_day": spend_per_day,
-    }
-    opens_as_business = F.col("first_business_micros").eqNullSafe(F.col("first_micros"))
-    return cards.select(
-        *keys,
-        opens_as_business.cast("tinyint").alias(TARGET),
-        *(feature.alias(name) for name, feature in features.items()),
-    ).na.fill(0, list(features))
+def _features(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    numbered_only = {name: F.expr(f"if({CARD} IS NULL, NULL, {name})") for name in _DAILY_FIGURES}
+    return (
+        summaries.withColumns(numbered_only)
+        .selectExpr(
+            *keys,
+            "tinyint(first_business_micros <=> first_micros) AS target",
+            *(f"{formula} AS {name}" for name, formula in _FEATURES.items()),
+        )
+        .na.fill(0, list(_FEATURES))
+    )
+
+
+def _in_time_order(keys: Sequence[str]) -> str:
+    """A window over a key's summaries, complete but for the end of its frame."""
+    return f"PARTITION BY {', '.join(keys)} ORDER BY first_micros ROWS BETWEEN UNBOUNDED PRECEDING"
+
+
+def _gap_minutes(previous: str, current: str) -> str:
+    return f"if({previous} >= 0, ({current} - {previous}) div {MICROS_PER_MINUTE}, NULL)"
+
+
+def _aggregate(groups: GroupedData, *aggregates: str) -> DataFrame:
+    return groups.agg(*map(F.expr, aggregates))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendprint.columns import TARGET
 from spendprint.functions.arithmetic import quotient
+from spendprint.functions.constants import chosen_by, doubles
 from spendprint.functions.payments import is_business
 from spendprint.operators.ordering import with_running_totals
 
@@ -42,8 +43,7 @@ def distinct_cuts(cards: DataFrame, features: Sequence[str], parts: int) -> dict
 
 def cuts_exceeded(cuts: Mapping[str, Sequence[float]], value: Column, tolerance: float = 0.0) -> Column:
     """How many of the cuts of the row's ``feature`` the value exceeds by more than ``tolerance``."""
-    arrays = [F.lit(list(values)).cast("array<double>") for values in cuts.values()]
-    own_cuts = F.map_from_arrays(F.lit(list(cuts)), F.array(*arrays))[F.col("feature")]
+    own_cuts = chosen_by("feature", {name: doubles(values) for name, values in cuts.items()})
     return F.size(F.filter(own_cuts, lambda cut: value - cut > tolerance))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendprint.cluster import materialise, ship_package
 from spendprint.columns import BUSINESS, CONSUMER, FOLD, TARGET
 from spendprint.functions.arithmetic import quotient, total
+from spendprint.functions.constants import doubles
 from spendprint.functions.payments import is_business
 from spendprint.functions.scores import is_probability
 from spendprint.operators.joins import lookup
@@ -92,7 +93,7 @@ def estimated_auc_and_threshold(entries: DataFrame, resolution_bits: int = 10) -
     """
     entries = materialise(entries.select(RUN, TARGET, "score"))
     steps = 2**resolution_bits
-    fractions = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps))})")
+    fractions = doubles(step / steps for step in range(steps))
     marks = entries.where(is_business()).groupBy(RUN)
     marks = materialise(marks.agg(F.percentile_approx("score", fractions, 10 * steps).alias("marks")))
 

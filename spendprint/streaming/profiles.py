@@ -1,50 +1,77 @@
 """Card profiles that follow arriving payments, in deliveries or as a stream, and the watchlist on top."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField, StructType
 
-from spendprint.columns import CARD, POSTED, TARGET
+from spendprint.columns import CARD, POSTED, TARGET, TIME
 from spendprint.functions.clock import month_start
 from spendprint.learning.scoring import score_cards
 from spendprint.learning.trees import TreeModel
 from spendprint.operators.joins import join_on
 from spendprint.operators.portfolio import is_hidden_business
-from spendprint.operators.profiles import minute_summaries, places_paid, profiles_from_summaries
+from spendprint.operators.profiles import (
+    merged_periods,
+    minute_summaries,
+    period_summaries,
+    places_paid,
+    profiles_from_summaries,
+)
 from spendprint.settings import PaymentRules
 from spendprint.sources import files
 from spendprint.sources.batch_tables import BatchLog, KeyedTable
 from spendprint.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Trigger, apply_batches, table_path
 
+_MONTH = "month"
+_UNKNOWN_MONTH = 0
+_CARD_MONTH = (CARD, _MONTH)
+
 
 class PaymentHistory:
     """Mergeable summaries of all payments so far, from which any card's exact profile follows.
 
     A late payment can fall between two earlier ones, so a profile cannot be updated from its own
-    figures. ``payments`` is a table or stream with the schema of the batches to come.
+    figures. Instead, a batch redoes just the card months that it touches, from their minutes, and
+    each touched card is then put together from its months. Minutes of other months are not read.
+
+    ``payments`` is a table or stream with the schema of the batches to come.
     """
 
     def __init__(self, payments: DataFrame, folder: str, rules: PaymentRules = PaymentRules()) -> None:
         spark = payments.sparkSession
         self._rules = rules
-        self._minutes = BatchLog(spark, files.join(folder, "minutes"), minute_summaries(payments).schema)
-        self._places = BatchLog(spark, files.join(folder, "places"), places_paid(payments).schema)
-
-    def no_profiles(self) -> DataFrame:
-        """An empty table with the schema of the profiles."""
-        return profiles_from_summaries(self._minutes.read([]), self._places.read([]))
+        minutes, places = self._summarised(payments), places_paid(payments)
+        self._minutes = BatchLog(spark, files.join(folder, "minutes"), minutes.schema, [_MONTH])
+        self._places = BatchLog(spark, files.join(folder, "places"), places.schema)
+        months = period_summaries(minutes, _CARD_MONTH)
+        self._months = KeyedTable(spark, files.join(folder, "months"), months.schema, _CARD_MONTH)
+        self.profile_schema = profiles_from_summaries(merged_periods(months), places).schema
 
     def add(self, batch: int, payments: DataFrame) -> DataFrame:
-        """Take in a batch, unless it is in already, and return the new profiles of its cards."""
-        self._minutes.append(batch, minute_summaries(payments, self._rules))
-        self._places.append(batch, places_paid(payments).distinct())
-        touched = self._places.read([batch]).select(CARD).distinct()
-        minutes, places = (
-            join_on(log.read().drop("batch"), touched, [CARD], "left_semi") for log in (self._minutes, self._places)
+        """Take in a batch, or what a stop left out of it, and return the new profiles of its cards."""
+        self._minutes.append(batch, self._summarised(payments))
+        places = places_paid(payments)
+        self._places.append(batch, join_on(places, self._places.read(), places.columns, "left_anti"))
+
+        arrived = self._minutes.read([batch])
+        months = [month for (month,) in arrived.select(_MONTH).distinct().collect()]
+        minutes = _touched_by(arrived, self._minutes.read().where(F.col(_MONTH).isin(months)), _CARD_MONTH)
+        self._months.upsert(batch, period_summaries(minutes, _CARD_MONTH))
+        return profiles_from_summaries(
+            merged_periods(_touched_by(arrived, self._months.read(), [CARD])),
+            _touched_by(arrived, self._places.read(), [CARD]),
         )
-        return profiles_from_summaries(minutes, places)
+
+    def _summarised(self, payments: DataFrame) -> DataFrame:
+        month = F.coalesce(F.year(TIME) * 100 + F.month(TIME), F.lit(_UNKNOWN_MONTH))
+        return minute_summaries(payments.withColumn(_MONTH, month), self._rules, _CARD_MONTH)
+
+
+def _touched_by(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return join_on(stored, arrived.select(*keys).distinct(), keys, "left_semi")
 
 
 class DeliveredProfiles:
@@ -56,7 +83,7 @@ class DeliveredProfiles:
     def __init__(self, payments: DataFrame, folder: str, rules: PaymentRules = PaymentRules()) -> None:
         self._history = PaymentHistory(payments, folder, rules)
         bookkeeping = [StructField("deliveries", IntegerType()), StructField("last_delivery", DateType())]
-        schema = StructType([*self._history.no_profiles().schema, *bookkeeping])
+        schema = StructType([*self._history.profile_schema, *bookkeeping])
         self.table = _card_table(payments.sparkSession, folder, schema)
 
     def merge(self, month: date | None, payments: DataFrame) -> None:
@@ -88,7 +115,7 @@ def start_profiles(
 ) -> LiveTable:
     """Keep every card's profile equal to what a batch build over all payments so far would give."""
     history = PaymentHistory(payments, folder, rules)
-    table = _card_table(payments.sparkSession, folder, history.no_profiles().schema)
+    table = _card_table(payments.sparkSession, folder, history.profile_schema)
 
     def apply(batch: int, arrived: DataFrame) -> None:
         table.upsert(batch, history.add(batch, arrived))
@@ -105,8 +132,9 @@ def start_watchlist(
 ) -> LiveTable:
     """Keep the list of consumer cards that the model flags, rescoring a card whenever it pays."""
     history = PaymentHistory(payments, folder, rules)
-    entries = history.no_profiles().select(CARD, F.lit(0.0).alias("score"), "tx_count", "amount_sum")
-    table = _card_table(payments.sparkSession, folder, entries.schema)
+    card, *spend = (history.profile_schema[name] for name in (CARD, "tx_count", "amount_sum"))
+    schema = StructType([card, StructField("score", DoubleType()), *spend])
+    table = _card_table(payments.sparkSession, folder, schema)
 
     def apply(batch: int, arrived: DataFrame) -> None:
         rescored = score_cards(history.add(batch, arrived), model, [CARD, TARGET, "tx_count", "amount_sum"])
