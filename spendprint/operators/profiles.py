@@ -163,12 +163,11 @@ def gap_before_summary(keys: Sequence[str] = (CARD,)) -> Column:
 
 def _summaries_with_places(payments: DataFrame, rules: PaymentRules, keys: Sequence[str]) -> DataFrame:
     """One summary per key, with its numbers of distinct places, for keys that fit on one task."""
-    # Card numbers share long prefixes, so a leading hash makes them much cheaper to sort. Ordering
-    # by day lets both windows share that sort, and sets count values without a further shuffle.
-    card = ", ".join(["key_hash", *keys])
+    # Ordering by day lets both windows share one sort, and sets count values without a further shuffle.
+    card = ", ".join(keys)
     ordered = (
         _measurable(payments, rules, keys)
-        .selectExpr("*", f"xxhash64({', '.join(keys)}) AS key_hash", f"micros div {MICROS_PER_DAY} AS day")
+        .selectExpr("*", f"micros div {MICROS_PER_DAY} AS day")
         .selectExpr("*", f"lag(micros) OVER (PARTITION BY {card} ORDER BY day, micros) AS previous")
         .selectExpr(
             "*",
@@ -177,7 +176,7 @@ def _summaries_with_places(payments: DataFrame, rules: PaymentRules, keys: Seque
         )
     )
     return _aggregate(
-        ordered.groupBy("key_hash", *keys),
+        ordered.groupBy(*keys),
         *_SUMMARY_OF_PAYMENTS,
         f"sum({_gap_minutes('previous', 'micros')}) AS gap_minutes",
         f"1 + count_if(previous div {MICROS_PER_DAY} < day) AS days",

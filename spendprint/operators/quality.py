@@ -25,9 +25,9 @@ def verdict() -> Column:
     )
 
 
-def verdict_summary(judged: DataFrame) -> DataFrame:
+def verdict_summary(checked: DataFrame) -> DataFrame:
     """Payments, cards and spend for each target and verdict."""
-    return judged.groupBy(TARGET, "verdict").agg(
+    return checked.groupBy(TARGET, "verdict").agg(
         F.count("*").alias("tx_count"),
         F.count_distinct(CARD).alias("cards"),
         total(AMOUNT).alias("amount_sum"),

@@ -9,6 +9,12 @@ from spendprint.functions.clock import month_start
 # Counters kept per subject that could be reported. The frequent-items sketch errs by less than
 # 3.5 rows per counter, so an estimate is off by under a quarter of the reporting share.
 _COUNTERS_PER_HEAVY_SUBJECT = 16
+_MERGE_LANES = 256
+
+
+def _lane() -> Column:
+    """A first grouping of the input splits, so that no one task has to merge a sketch from each of them."""
+    return F.spark_partition_id() % _MERGE_LANES
 
 
 def _distinct_sketch(name: str, precision: int) -> Column:
@@ -32,7 +38,8 @@ def estimated_reach(payments: DataFrame, precision: int = 14) -> DataFrame:
     """
     months = (
         payments.where(F.col(CARD).isNotNull() & F.col(TIME).isNotNull())
-        .groupBy(TARGET, CATEGORY, month_start(TIME).alias("month"))
+        .withColumn("lane", _lane())
+        .groupBy(TARGET, CATEGORY, month_start(TIME).alias("month"), "lane")
         .agg(F.count("*").alias("tx_count"), _distinct_sketch(CARD, precision).alias("cards"))
     )
     month_name = F.substring_index(F.col("month").cast("string"), "-", 2)
@@ -67,18 +74,18 @@ def heavy_subjects(payments: DataFrame, one_in: int = 1000) -> DataFrame:
     It takes one scan and no shuffle by key. Every such subject is reported, and none that holds
     less than half as much.
     """
-
-    def most_frequent(name: str) -> Column:
-        candidates, counters = 2 * one_in, _COUNTERS_PER_HEAVY_SUBJECT * one_in
-        return F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(counters))
-
+    candidates, counters = 2 * one_in, _COUNTERS_PER_HEAVY_SUBJECT * one_in
+    subjects = {"card": CARD, "merchant": MERCHANT}
+    sketches = [f"approx_top_k_accumulate({name}, {counters}) AS {kind}" for kind, name in subjects.items()]
+    most_frequent = [
+        f"approx_top_k_estimate(approx_top_k_combine({kind}, {counters}), {candidates}) AS {kind}" for kind in subjects
+    ]
     return (
-        payments.agg(
-            F.count("*").alias("total_rows"),
-            most_frequent(CARD).alias("card"),
-            most_frequent(MERCHANT).alias("merchant"),
-        )
-        .unpivot("total_rows", ["card", "merchant"], "kind", "candidates")
+        payments.withColumn("lane", _lane())
+        .groupBy("lane")
+        .agg(F.count("*").alias("payments"), *map(F.expr, sketches))
+        .selectExpr("sum(payments) AS total_rows", *most_frequent)
+        .unpivot("total_rows", list(subjects), "kind", "candidates")
         .select("kind", F.inline("candidates").alias("subject", "tx_estimate"), "total_rows")
         .where(F.col("subject").isNotNull() & (F.col("tx_estimate") >= 0.75 * F.col("total_rows") / one_in))
     )

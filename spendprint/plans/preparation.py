@@ -31,7 +31,7 @@ def grouped_transaction_folds(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def seeded_card_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 1000 stored cards, for explanation or review."""
+    """A repeatable sample of 1000 stored cards, to explain or to check by hand."""
     cards = Warehouse(spark, data_dir).profiles().select(CARD, TARGET, "tx_count", "amount_sum")
     return sampling.sample_cards(cards, 1000).select(CARD, "place", TARGET, "tx_count", "amount_sum")
 

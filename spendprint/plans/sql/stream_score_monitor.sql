@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT DISTINCT *, coalesce(NOT isnan(score) AND score BETWEEN 0 AND 1, false) AS is_valid,
         is_valid AND target IN (0, 1) AS is_labelled
     FROM score_log
@@ -8,5 +8,5 @@ SELECT run_id, scored_at::DATE AS date, count(*) AS entries, count(*) FILTER (NO
     count(*) FILTER (is_labelled) AS labelled,
     avg(target) FILTER (is_labelled) AS positive_rate,
     avg((score - target) ** 2) FILTER (is_labelled) AS brier
-FROM judged
+FROM checked
 GROUP BY ALL

@@ -11,6 +11,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Intermediate checkpoints go once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state is never expired, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Training makes hundreds of short calls to Python workers, which TCP would each delay.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column expression is most of the time spent on planning.

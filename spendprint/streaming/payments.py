@@ -62,7 +62,10 @@ def start_bursts(
     table = KeyedTable(payments.sparkSession, table_path(folder), schema, [CARD, "burst_start"])
 
     def apply(batch: int, arrived: DataFrame) -> None:
-        stored = table.read().join(arrived.select(CARD).distinct(), CARD, "left_semi")
+        # Bursts only ever grow, so those that ended well before the batch's earliest payment are skipped.
+        reach = arrived.agg((F.min(TIME) - F.lit(max_gap)).cast("string")).first()[0]
+        within_reach = table.read(F.col("burst_end") >= F.lit(reach).cast("timestamp_ntz"))
+        stored = within_reach.join(arrived.select(CARD).distinct(), CARD, "left_semi")
         changes = _burst_changes(stored, _short_runs(arrived, max_gap), max_gap)
         table.upsert(batch, changes, remove_when=F.col("is_absorbed"))
 
