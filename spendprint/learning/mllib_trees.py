@@ -1,15 +1,14 @@
-"""MLlib's own classifiers on the same inputs, as yardsticks for the regularised trees."""
+"""MLlib's own boosted trees on the same inputs, as a yardstick for the regularised ones."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendprint.cluster import new_folder
-from spendprint.columns import BUSINESS, CARD, TARGET
+from spendprint.columns import CARD, TARGET
 from spendprint.learning.boosting import require_both_classes
 from spendprint.learning.scoring import select_inputs
 from spendprint.learning.trees import TreeModel
@@ -24,18 +23,6 @@ def with_feature_vector(cards: DataFrame, features: Sequence[str]) -> DataFrame:
     return assembler.transform(select_inputs(cards, features, [CARD, TARGET])).select(CARD, TARGET, "features")
 
 
-def logistic_scores(cards: DataFrame, features: Sequence[str], weight_penalty: float = 0.005) -> DataFrame:
-    """Every card's ``score`` under a ridge logistic regression on the standardised features.
-
-    It minimises the mean log loss plus ``weight_penalty`` times the sum of the squared weights.
-    """
-    require_both_classes(cards)
-    vectors = with_feature_vector(cards, features)
-    # MLlib halves its penalty. With no tolerance it runs until the loss stops falling.
-    model = LogisticRegression(labelCol=TARGET, regParam=2 * weight_penalty, tol=0.0, maxIter=500).fit(vectors)
-    return model.transform(vectors).select(CARD, TARGET, vector_to_array("probability")[BUSINESS].alias("score"))
-
-
 def mllib_classifier(settings: BoostingSettings, binning: Binning = Binning()) -> GBTClassifier:
     """MLlib's boosted trees with the settings they support, which exclude the penalties and the leaf cap."""
     return GBTClassifier(

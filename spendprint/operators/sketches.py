@@ -84,7 +84,9 @@ def heavy_subjects(payments: DataFrame, one_in: int = 1000) -> DataFrame:
         payments.withColumn("lane", _lane())
         .groupBy("lane")
         .agg(F.count("*").alias("payments"), *map(F.expr, sketches))
-        .selectExpr("sum(payments) AS total_rows", *most_frequent)
+        # Sketches cannot be combined over no rows, so an empty input must give no group.
+        .groupBy(F.lit("all lanes"))
+        .agg(F.sum("payments").alias("total_rows"), *map(F.expr, most_frequent))
         .unpivot("total_rows", list(subjects), "kind", "candidates")
         .select("kind", F.inline("candidates").alias("subject", "tx_estimate"), "total_rows")
         .where(F.col("subject").isNotNull() & (F.col("tx_estimate") >= 0.75 * F.col("total_rows") / one_in))

@@ -46,3 +46,12 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def odd(spark, odd_dir) -> Warehouse:
     return Warehouse(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def idle_dir(tmp_path_factory) -> str:
+    """The standard tables without a single payment or score."""
+    tables = samples.odd_tables()
+    for name in ("business_transactions", "consumer_transactions", "score_log"):
+        tables[name] = tables[name].slice(0, 0)
+    return samples.write_tables(tmp_path_factory.mktemp("idle"), tables)

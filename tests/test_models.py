@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 
 from spendprint.columns import CARD
 from spendprint.errors import MissingInputError, SchemaError
-from spendprint.learning import baselines
+from spendprint.learning import mllib_trees
 from spendprint.learning.boosting import fit_model
 from spendprint.learning.estimator import BoostedTreesClassifier
 from spendprint.learning.scoring import input_vectors, score_cards
@@ -65,9 +65,9 @@ def test_the_estimator_works_in_a_saved_ml_pipeline(odd, tmp_path):
 
 
 def test_converted_mllib_trees_score_like_the_original(spark, odd):
-    vectors = baselines.with_feature_vector(odd.profiles(), INPUTS)
-    fitted = baselines.mllib_classifier(BoostingSettings(rounds=3, learning_rate=0.3)).fit(vectors)
-    converted = score_cards(odd.profiles(), baselines.from_mllib(spark, fitted, INPUTS)).select(CARD, "score")
+    vectors = mllib_trees.with_feature_vector(odd.profiles(), INPUTS)
+    fitted = mllib_trees.mllib_classifier(BoostingSettings(rounds=3, learning_rate=0.3)).fit(vectors)
+    converted = score_cards(odd.profiles(), mllib_trees.from_mllib(spark, fitted, INPUTS)).select(CARD, "score")
     assert_same_rows(converted, fitted.transform(vectors).select(CARD, vector_to_array("probability")[1]))
 
 
@@ -88,5 +88,5 @@ def test_the_logistic_baseline_reaches_the_optimum(spark, odd_dir):
         scores = brute_force.sigmoid(design @ weights)
         gradient = design.T @ (scores - cards.target) / len(cards) + ridge @ weights
         weights -= np.linalg.solve(design.T * (scores * (1 - scores)) @ design / len(cards) + ridge, gradient)
-    assert cards.score.to_numpy() == pytest.approx(scores, abs=1e-7)
+    assert cards.score.to_numpy() == pytest.approx(scores, abs=1e-12)
     assert cards.train_auc.to_numpy() == pytest.approx(brute_force.auc(cards.target, cards.score))

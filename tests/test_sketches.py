@@ -75,3 +75,16 @@ def test_heavy_cards_and_merchants(spark, busy_dir, payments):
         assert set(truth[truth >= len(payments) / 1000].index) <= set(estimates.index)
         assert (truth[estimates.index] >= len(payments) / 2000).all()
         assert ((truth[estimates.index] - estimates).abs() <= len(payments) / 2000).all()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        behaviour.approx_card_diversity,
+        behaviour.approx_category_reach,
+        behaviour.approx_amount_quantiles,
+        behaviour.heavy_cards_and_merchants,
+    ],
+)
+def test_no_payments_give_no_estimates(spark, idle_dir, job):
+    assert job(spark, idle_dir).collect() == []
