@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from spendprint.columns import BUSINESS, CARD, CONSUMER, TARGET, require_columns
 from spendprint.errors import SingleClassError
 from spendprint.learning.growth import TreeGrower, leaf_value
-from spendprint.learning.training_rows import ROWS, Probe, TrainingRows
+from spendprint.learning.histograms import ROWS, Probe
+from spendprint.learning.training_rows import TrainingRows
 from spendprint.learning.trees import LEAF, Tree, TreeModel
 from spendprint.operators.quantiles import distinct_cuts
 from spendprint.settings import Binning, BoostingSettings
@@ -59,8 +60,8 @@ class Booster:
     def __enter__(self) -> "Booster":
         return self
 
-    def __exit__(self, *failure) -> None:
-        self._rows.__exit__(*failure)
+    def __exit__(self, *_) -> None:
+        self._rows.close()
 
     def grow(self, until_round: float = math.inf) -> None:
         """Add trees until every model has ``until_round`` of them or is finished."""
