@@ -116,6 +116,24 @@ def daily_activity(payments: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
+def daily_statistics(days: DataFrame) -> DataFrame:
+    """The five daily features of every numbered card, from :func:`daily_activity` alone.
+
+    Only days with a payment count; an idle day is not a zero.
+    """
+    return (
+        days.dropna(subset=CARD)
+        .groupBy(CARD)
+        .agg(
+            F.max("daily_amount").alias("max_daily_amount"),
+            F.avg("daily_amount").alias("mean_daily_amount"),
+            F.max("daily_tx_count").alias("max_tx_per_day"),
+            F.zeroifnull(F.stddev_samp("daily_tx_count")).alias("daily_tx_count_std"),
+            F.count("*").alias("active_days"),
+        )
+    )
+
+
 def trailing_activity(payments: DataFrame, days: int = 30, rules: PaymentRules = PaymentRules()) -> DataFrame:
     """Each card's behaviour over the ``days`` calendar days that end on each of its active days.
 

@@ -55,7 +55,10 @@ def with_running_totals(
         added.append(F.coalesce(f"_total_{name}", F.sum(name).over(whole)).alias(f"{name}_total"))
     for name in maxima:
         added.append(F.greatest(F.max(name).over(earlier), f"_carried_{name}").alias(f"{name}_before"))
-    return sliced.select("*", piece).join(carried, _PIECE, "left").select(*rows.columns, *added)
+    # One slice per task; hashing the slice numbers would pile several onto some tasks.
+    tasks = max(sliced.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    by_slice = sliced.repartitionById(tasks, F.col(SLICE))
+    return by_slice.select("*", piece).join(carried, _PIECE, "left").select(*rows.columns, *added)
 
 
 def with_position(

@@ -21,6 +21,11 @@ def card_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_activity(Warehouse(spark, data_dir).payments())
 
 
+def card_daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large and how even each card's active days are, without the sort that a full profile needs."""
+    return activity.daily_statistics(card_daily_activity(spark, data_dir))
+
+
 def card_gap_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regular each card's rhythm is: the median, 90th percentile, maximum and spread of its gaps."""
     return activity.gap_statistics(Warehouse(spark, data_dir).payments())

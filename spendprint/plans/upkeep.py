@@ -1,6 +1,6 @@
 """Jobs that bring a stored table up to date with whatever has arrived, and return it.
 
-Run again with the same ``output_dir``, a job takes in only what is new.
+Run again with the same ``output_dir``, a job carries on with the table that it left there.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -53,17 +53,19 @@ class PaymentHistory:
     def add(self, batch: int, payments: DataFrame) -> DataFrame:
         """Take in a batch, or what a stop left out of it, and return the new profiles of its cards."""
         self._minutes.append(batch, self._summarised(payments))
-        places = places_paid(payments)
-        self._places.append(batch, join_on(places, self._places.read(), places.columns, "left_anti"))
-
         arrived = self._minutes.read([batch])
+
+        places, known_places = places_paid(payments), _touched_by(arrived, self._places.read(), [CARD])
+        self._places.append(batch, join_on(places, known_places, places.columns, "left_anti"))
+
         months = [month for (month,) in arrived.select(_MONTH).distinct().collect()]
-        minutes = _touched_by(arrived, self._minutes.read().where(F.col(_MONTH).isin(months)), _CARD_MONTH)
+        earlier = self._minutes.read([number for number in self._minutes.batches() if number < batch])
+        minutes = arrived.union(_touched_by(arrived, earlier.where(F.col(_MONTH).isin(months)), _CARD_MONTH))
         self._months.upsert(batch, period_summaries(minutes, _CARD_MONTH))
-        return profiles_from_summaries(
-            merged_periods(_touched_by(arrived, self._months.read(), [CARD])),
-            _touched_by(arrived, self._places.read(), [CARD]),
-        )
+
+        redone = self._months.upserted_by(batch)
+        card_months, card_places = (_touched_by(redone, kept.read(), [CARD]) for kept in (self._months, self._places))
+        return profiles_from_summaries(merged_periods(card_months), card_places)
 
     def _summarised(self, payments: DataFrame) -> DataFrame:
         month = F.coalesce(F.year(TIME) * 100 + F.month(TIME), F.lit(_UNKNOWN_MONTH))
@@ -101,7 +103,8 @@ class DeliveredProfiles:
 def merge_deliveries(payments: DataFrame, folder: str, rules: PaymentRules = PaymentRules()) -> DataFrame:
     """Merge payments into the table under ``folder`` by month of posting, and return that table.
 
-    Payments without a posting date come first. A rerun goes on with the first unfinished delivery.
+    Payments without a posting date come first. A rerun goes on with the first unfinished delivery,
+    so pass only months that are complete; use :func:`start_profiles` for payments that trickle in.
     """
     profiles = DeliveredProfiles(payments, folder, rules)
     months = [row[0] for row in payments.select(month_start(POSTED)).distinct().collect()]
