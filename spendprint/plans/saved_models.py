@@ -32,7 +32,7 @@ def model_save_and_load(spark: SparkSession, data_dir: str, output_dir: str | No
         save_model(spark, model, path)
         nodes = node_table(spark, load_model(spark, path)).drop("gain", "features")
         tables.append(nodes.select(F.lit(model_id).cast("bigint").alias("model_id"), "*"))
-    return reduce(DataFrame.union, tables)
+    return reduce(DataFrame.unionByName, tables)
 
 
 def model_inspect(spark: SparkSession, data_dir: str) -> DataFrame:

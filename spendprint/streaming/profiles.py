@@ -60,8 +60,8 @@ class PaymentHistory:
 
         months = [month for (month,) in arrived.select(_MONTH).distinct().collect()]
         earlier = self._minutes.read([number for number in self._minutes.batches() if number < batch])
-        minutes = arrived.union(_touched_by(arrived, earlier.where(F.col(_MONTH).isin(months)), _CARD_MONTH))
-        self._months.upsert(batch, period_summaries(minutes, _CARD_MONTH))
+        affected = _touched_by(arrived, earlier.where(F.col(_MONTH).isin(months)), _CARD_MONTH)
+        self._months.upsert(batch, period_summaries(arrived.unionByName(affected), _CARD_MONTH))
 
         redone = self._months.upserted_by(batch)
         card_months, card_places = (_touched_by(redone, kept.read(), [CARD]) for kept in (self._months, self._places))

@@ -10,6 +10,8 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark():
+    # Hundreds of tiny queries never repay the optimising compiler.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     session = build_session(
         "spendprint-tests",
         {
