@@ -10,12 +10,12 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark():
-    # Hundreds of tiny queries never repay the optimising compiler.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     session = build_session(
         "spendprint-tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": "4",
             # Small tables must still span several tasks, or the code that joins their results is idle.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
