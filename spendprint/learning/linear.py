@@ -17,6 +17,7 @@ from spendprint.functions.scores import probability
 from spendprint.learning.boosting import require_both_classes
 from spendprint.learning.scoring import ROWS_AT_ONCE, select_inputs
 from spendprint.operators.batches import numeric_columns, tables_of
+from spendprint.operators.scaling import standardised
 
 _MOST_PASSES = 100
 # Convergence is quadratic, so the error left after a step this small is about its square.
@@ -31,21 +32,10 @@ def logistic_scores(cards: DataFrame, features: Sequence[str], weight_penalty: f
     intercept is free.
     """
     require_both_classes(cards)
-    standardised = _standardised(select_inputs(cards, features, [CARD, TARGET]), features)
-    intercept, *weights = _optimum(standardised.drop(CARD), features, weight_penalty).tolist()
+    inputs = standardised(select_inputs(cards, features, [CARD, TARGET]), features)
+    intercept, *weights = _optimum(inputs.drop(CARD), features, weight_penalty).tolist()
     margin = sum((weight * F.col(name) for name, weight in zip(features, weights)), F.lit(intercept))
-    return standardised.select(CARD, TARGET, probability(margin).alias("score"))
-
-
-def _standardised(cards: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Features in sample standard deviations from their mean. Constant and missing values become 0."""
-    moments = cards.selectExpr(*(f"struct(avg({name}), stddev_samp({name}))" for name in features)).first()
-    return cards.withColumns(
-        {
-            name: F.zeroifnull((F.col(name) - mean) / deviation) if deviation else F.lit(0.0)
-            for name, (mean, deviation) in zip(features, moments)
-        }
-    )
+    return inputs.select(CARD, TARGET, probability(margin).alias("score"))
 
 
 def _optimum(cards: DataFrame, features: Sequence[str], weight_penalty: float) -> np.ndarray:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendprint.columns import TARGET
 from spendprint.learning.growth import MIN_GAIN
+from spendprint.operators.grids import every_combination
 from spendprint.operators.metrics import CLASS_COUNTS, score_counts
 from spendprint.operators.ordering import with_running_totals
 from spendprint.operators.quantiles import feature_values
@@ -59,7 +60,5 @@ def best_splits(
         .agg(F.max_by(split, F.struct("gain", -F.col("threshold"))).alias("best"))
         .where(F.col("best.gain") > MIN_GAIN)
     )
-    every_feature = cards.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(features))).alias("feature")
-    )
+    every_feature = every_combination(cards.sparkSession, feature=features)
     return every_feature.join(best, "feature", "left").select("feature", "best.*")

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendprint.columns import AMOUNT, BUSINESS, CARD, CONSUMER, MERCHANT, TARGET, TIME
+from spendprint.columns import AMOUNT, CARD, MERCHANT, TARGET, TIME
 from spendprint.functions.arithmetic import quotient_rounded_up, total
 from spendprint.functions.clock import calendar_date, iso_weekday, whole_minutes_between
+from spendprint.functions.constants import both_targets
 from spendprint.functions.payments import is_foreign, is_night, is_online
+from spendprint.operators.grids import every_combination
 from spendprint.operators.joins import HOT_KEY_ROWS, by_key_size
 from spendprint.operators.ordering import with_position
 from spendprint.operators.profiles import gap_before_summary, minute_summaries
@@ -194,12 +196,7 @@ def weekly_rhythm(payments: DataFrame) -> DataFrame:
             total(AMOUNT).alias("amount_sum"),
         )
     )
-    all_hours = (
-        payments.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit([CONSUMER, BUSINESS]).cast("array<tinyint>")).alias(TARGET))
-        .withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    )
+    all_hours = every_combination(payments.sparkSession, target=both_targets(), weekday=range(1, 8), hour=range(24))
     class_rows = F.sum("tx_count").over(Window.partitionBy(TARGET))
     return (
         all_hours.join(busy_hours, cell, "left")

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from spendprint.cluster import materialise
 from spendprint.columns import CARD, LEAKY_FEATURES, TARGET, feature_names, require_columns
 from spendprint.functions.arithmetic import quotient, share, total
+from spendprint.functions.constants import chosen_by
 from spendprint.functions.payments import is_business
+from spendprint.operators.grids import every_combination
 from spendprint.operators.joins import lookup
 from spendprint.operators.metrics import roc_auc, score_counts
 from spendprint.operators.ordering import with_running_totals
 from spendprint.operators.quantiles import cuts_exceeded, distinct_cuts, feature_values
+from spendprint.operators.scaling import standardised
 
 # A value recomputed from payments may differ from its stored twin in the last digits.
 _EDGE_TOLERANCE = 1e-9
@@ -79,7 +82,8 @@ def correlations(profiles: DataFrame) -> DataFrame:
     if len(profiles.take(2)) < 2:
         pearson = spearman = np.full((len(features), len(features)), np.nan)
     else:
-        pearson = _correlation_matrix(profiles, features)
+        # MLlib takes any feature of tiny variance for a constant, so all are brought to one scale first.
+        pearson = _correlation_matrix(standardised(profiles, features), features)
         spearman = _correlation_matrix(_mean_ranks(profiles, features), features)
     first, second = np.triu_indices(len(features), 1)
     pairs = {
@@ -131,11 +135,10 @@ def drift(baseline: DataFrame, current: DataFrame, parts: int = 10) -> DataFrame
             total("value", where=is_current).alias("current_sum"),
         )
     )
-    bin_counts = F.map_from_arrays(F.lit(features), F.lit([len(edges[name]) + 1 for name in features]))
+    bins = chosen_by("feature", {name: len(edges[name]) + 1 for name in features})
     all_bins = (
-        baseline.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(bin_counts).alias("feature", "bins"))
-        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
+        every_combination(baseline.sparkSession, feature=features, bin=F.sequence(F.lit(0), bins - 1))
+        .withColumn("bins", bins)
         .join(filled_bins, ["feature", "bin"], "left")
     )
 

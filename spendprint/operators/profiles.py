@@ -100,10 +100,12 @@ def card_profiles(
     return by_key_size(payments, keys, in_one_pass, minute_by_minute, hot_key_rows)
 
 
-def monthly_profiles(payments: DataFrame, rules: PaymentRules = PaymentRules()) -> DataFrame:
+def monthly_profiles(
+    payments: DataFrame, rules: PaymentRules = PaymentRules(), hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """A separate profile for every card and calendar month. Payments without a time are left out."""
     dated = payments.dropna(subset=TIME).withColumn("month_start", month_start(TIME))
-    return card_profiles(dated, rules, [CARD, "month_start"])
+    return card_profiles(dated, rules, [CARD, "month_start"], hot_key_rows)
 
 
 def minute_summaries(

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendprint.columns import AMOUNT, BANK, BUSINESS, CARD, CATEGORY, CONSUMER, PAYMENT_COLUMNS, TARGET, TIME
+from spendprint.columns import AMOUNT, BANK, CARD, CATEGORY, PAYMENT_COLUMNS, TARGET, TIME
 from spendprint.functions.arithmetic import total
+from spendprint.functions.constants import both_targets
 from spendprint.functions.payments import is_business
+from spendprint.operators.grids import every_combination
 
 USABLE = "ok"
 NOMINAL_ATTRIBUTES = (CATEGORY, "channel", "country", BANK, "tokenized", "is_recurring")
@@ -36,18 +38,13 @@ def verdict_summary(checked: DataFrame) -> DataFrame:
 
 def column_report(payments: DataFrame, names: Sequence[str] = PAYMENT_COLUMNS) -> DataFrame:
     """Nulls, distinct values and the size of the commonest value, per column and payment file."""
-    value_counts = _as_text_cells(payments, [TARGET], names, "column_name", "value").groupBy(
-        TARGET, "column_name", "value"
-    )
     # An empty file is reported too.
-    placeholders = (
-        payments.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit([CONSUMER, BUSINESS]).cast("array<tinyint>")).alias(TARGET))
-        .withColumn("column_name", F.explode(F.lit(list(names))))
-    )
+    placeholders = every_combination(payments.sparkSession, target=both_targets(), column_name=names)
     is_null = F.col("value").isNull()
     return (
-        value_counts.count()
+        _as_text_cells(payments, [TARGET], names, "column_name", "value")
+        .groupBy(TARGET, "column_name", "value")
+        .count()
         .unionByName(placeholders, allowMissingColumns=True)
         .groupBy(TARGET, "column_name")
         .agg(

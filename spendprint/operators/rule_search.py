@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendprint.cluster import ship_package
-from spendprint.columns import BUSINESS, CONSUMER, TARGET, feature_names
+from spendprint.columns import BUSINESS, TARGET, feature_names
+from spendprint.functions.constants import both_targets
 from spendprint.functions.payments import is_business
 from spendprint.operators.batches import numeric_columns, tables_of
 from spendprint.operators.quantiles import distinct_cuts
@@ -34,7 +35,7 @@ def purest_rules(
     rules = (
         _rule_coverage(profiles, distinct_cuts(profiles, sorted(feature_names(profiles)), parts))
         .where((cards >= max(min_cards, 1)) & (cards * 100 >= profiles.count() * min_percent))
-        .withColumn(TARGET, F.explode(F.lit([CONSUMER, BUSINESS]).cast("array<tinyint>")))
+        .withColumn(TARGET, F.explode(both_targets()))
     )
     purity = F.when(is_business(), F.col("positives")).otherwise(cards - F.col("positives")) / cards
     place = F.row_number().over(Window.partitionBy(TARGET).orderBy(purity.desc(), cards.desc(), *_RULE))

@@ -7,7 +7,7 @@ from spendprint.columns import AMOUNT, CARD, CATEGORY, MERCHANT, TARGET, TIME
 from spendprint.functions.clock import month_start
 
 # Counters kept per subject that could be reported. The frequent-items sketch errs by less than
-# 3.5 rows per counter, so an estimate is off by under a quarter of the reporting share.
+# 3.5 * rows / counters, so an estimate is off by under a quarter of the reporting share.
 _COUNTERS_PER_HEAVY_SUBJECT = 16
 _MERGE_LANES = 256
 

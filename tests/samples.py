@@ -93,7 +93,8 @@ def odd_payments(size: int, seed: int) -> pa.Table:
                 one_of(None, "two\nlines"),
             )
         )
-    return payments(rows + rows[:25] + rows[:5] + [payment(f"blank-{seed}", None, None, None, None, None)])
+    blanks = [payment(card, None, None, None, None, None) for card in (f"blank-{seed}", "\t")]
+    return payments(rows + rows[:25] + rows[:5] + blanks)
 
 
 def profiles(size: int = 600, seed: int = 0) -> pa.Table:

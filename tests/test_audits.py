@@ -3,6 +3,7 @@ import pyarrow.compute as pc
 import pytest
 
 from spendprint.errors import SchemaError
+from spendprint.operators.feature_audit import correlations
 from spendprint.plans import audits, preparation
 from spendprint.plans.sql import sql_for
 from tests import samples
@@ -44,3 +45,8 @@ def test_one_class_alone(spark, tmp_path, job):
     consumers = samples.profiles().filter(pc.field("target") == 0)
     folder = samples.write_tables(tmp_path, {"archived_profiles": consumers})
     assert_matches_sql(job(spark, folder), sql_for(job.__name__), folder)
+
+
+def test_correlations_do_not_depend_on_the_scale_of_a_feature(odd):
+    rescaled = odd.profiles().selectExpr("card_number", "amount_mean", "amount_mean * 1e-12 AS tiny")
+    assert_same_rows(correlations(rescaled), [("amount_mean", "tiny", 1.0, 1.0)])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendprint.columns import AMOUNT, CARD
 from spendprint.errors import MissingInputError, SchemaError
 from spendprint.operators.activity import gap_statistics, payment_gaps
-from spendprint.operators.profiles import card_profiles
+from spendprint.operators.profiles import card_profiles, monthly_profiles
 from spendprint.plans.sql import sql_for
 from spendprint.sources.payments import labelled_payments, read_payments
 from tests import samples
@@ -72,6 +72,7 @@ def test_edge_cases_worked_by_hand(spark, hot_key_rows):
     ("operator", "name"),
     [
         (card_profiles, "card_features_build"),
+        (monthly_profiles, "card_monthly_features"),
         (payment_gaps, "transaction_gaps"),
         (gap_statistics, "card_gap_statistics"),
     ],
