@@ -139,7 +139,7 @@ def refit_leaves(cards: DataFrame, model: TreeModel, settings: BoostingSettings
             own_cuts.append(threshold)
 
     trees = []
-    with TrainingRows(cards, cuts, [None]) as rows:
+    with TrainingRows(cards, cuts) as rows:
         for tree in model.trees:
             binned = replace(tree, threshold=[bin_of.get(split, 0) for split in zip(tree.feature, tree.threshold)])
             sums = rows.measure({0: [Probe(binned)]})[0][0].by_leaf

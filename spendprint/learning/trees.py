@@ -9,6 +9,8 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 
+from spendprint.columns import FOLD
+
 LEAF = -1
 
 Columns = Sequence[np.ndarray]
@@ -37,10 +39,10 @@ class Tree:
     gain: list[float] = field(default_factory=list)
 
     @classmethod
-    def single_leaf(cls, value: float = 0.0, cover: int = 0) -> "Tree":
-        """A tree without splits."""
+    def single_leaf(cls, cover: int = 0) -> "Tree":
+        """A tree without splits, which adds nothing."""
         tree = cls()
-        tree._add_leaf(value, cover)
+        tree._add_leaf(cover)
         return tree
 
     def __len__(self) -> int:
@@ -84,9 +86,10 @@ class Tree:
             (left, left_if), (right, right_if) = below(self.left[node]), below(self.right[node])
             goes_left = columns[feature] <= threshold
             reached_if = {}
-            for changed in substitutes and substitutes.keys() & {feature, *left_if, *right_if}:
-                turn = substitutes[feature] <= threshold if changed == feature else goes_left
-                reached_if[changed] = _either(turn, left_if.get(changed, left), right_if.get(changed, right))
+            for changed, values in substitutes.items():
+                if changed == feature or changed in left_if or changed in right_if:
+                    turn = values <= threshold if changed == feature else goes_left
+                    reached_if[changed] = _either(turn, left_if.get(changed, left), right_if.get(changed, right))
             return _either(goes_left, left, right), reached_if
 
         return below(0)
@@ -95,12 +98,12 @@ class Tree:
         """What the tree adds to each row's margin."""
         return np.take(self.value, self.leaf_reached(columns))
 
-    def _add_leaf(self, value: float = 0.0, cover: int = 0) -> int:
+    def _add_leaf(self, cover: int = 0) -> int:
         self.feature.append(LEAF)
         self.threshold.append(0.0)
         self.left.append(LEAF)
         self.right.append(LEAF)
-        self.value.append(value)
+        self.value.append(0.0)
         self.cover.append(cover)
         self.gain.append(0.0)
         return len(self) - 1
@@ -160,12 +163,11 @@ class OutOfFoldModel:
     """One model per fold, each fitted without it. A card is scored by the model of its own fold."""
 
     models: tuple[TreeModel, ...]
-    fold_column: str = "fold"
 
     @property
     def features(self) -> tuple[str, ...]:
         """The columns that scoring reads."""
-        return (*self.models[0].features, self.fold_column)
+        return (*self.models[0].features, FOLD)
 
     def margins(self, columns: Columns) -> np.ndarray:
         """Each row's log-odds under a model that never saw it."""

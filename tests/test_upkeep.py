@@ -150,3 +150,15 @@ def test_scores_may_be_merged_in_any_order_and_again(odd, tmp_path):
         latest.merge(log.where(runs))
     assert_matches_sql(latest.table.read(), sql_for("latest_scores_upsert"), odd.folder)
     assert len(pq.read_table(tmp_path / "table/changes/batch=3")) == 0
+
+
+def test_a_batch_does_not_read_the_minutes_of_months_that_it_leaves_alone(spark, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
+    deliver_payments(source, [payment("A", "2024-01-31 23:00:00", 5), payment("A", "2024-02-03 10:00:00", 70)])
+    upkeep.stream_card_features(spark, source, output)
+    # Corrupted on purpose, so that reading January would fail.
+    for january in (output / "minutes/batch=0/month=202401").glob("*.parquet"):
+        january.write_bytes(b"unreadable")
+
+    deliver_payments(source, [payment("A", "2024-02-01 00:10:30", 900)])
+    assert_matches_sql(upkeep.stream_card_features(spark, source, output), sql_for("card_features_build"), source)
