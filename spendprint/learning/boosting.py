@@ -1,9 +1,11 @@
-"""Fitting boosted trees. Models that learn from the same cards share every pass over them."""
+"""Fitting boosted trees. Models that learn from the same cards advance together, pass by pass."""
 
 import math
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from spendprint.columns import BUSINESS, CARD, CONSUMER, TARGET, require_columns
@@ -48,6 +50,7 @@ class Booster:
     def __init__(
         self, cards: DataFrame, fits: Sequence[Fit], cuts: Mapping[str, Sequence[float]], cuts_per_pass: int
     ) -> None:
+        self._spark = cards.sparkSession
         self._fits = list(fits)
         self._names = list(cuts)
         self._cuts = list(cuts.values())
@@ -65,18 +68,16 @@ class Booster:
 
     def grow(self, until_round: float = math.inf) -> None:
         """Add trees until every model has ``until_round`` of them or is finished."""
-        while True:
-            probes = {
-                fit: grower.probes()
-                for fit, grower in enumerate(self._growers)
-                if not grower.finished and len(grower.trees) < until_round
-            }
-            if not probes:
-                return
-            for fit, answers in self._rows.measure(probes).items():
-                tree = self._growers[fit].advance(answers)
-                if tree is not None:
-                    self._rows.add_tree(fit, tree)
+        # Teams run side by side, so that the executors work for one while splits are chosen for another.
+        grow_team = inheritable_thread_target(self._spark)(self._grow_team)
+        with ThreadPoolExecutor(len(self._rows.teams)) as pool:
+            try:
+                for ended in as_completed([pool.submit(grow_team, team, until_round) for team in self._rows.teams]):
+                    ended.result()
+            except BaseException:
+                for grower in self._growers:
+                    grower.stop()
+                raise
 
     def stop(self, fit: int) -> None:
         """Spend no more work on the fit at this position."""
@@ -101,6 +102,16 @@ class Booster:
         trees = self._growers[fit].trees or [Tree.single_leaf(cover=self._rows.sizes[fit])]
         return TreeModel(features, self._rows.base_margins[fit], tuple(map(unbinned, trees)))
 
+    def _grow_team(self, team: Sequence[int], until_round: float) -> None:
+        def is_due(fit: int) -> bool:
+            return not self.is_finished(fit) and len(self._growers[fit].trees) < until_round
+
+        while probes := {fit: self._growers[fit].probes() for fit in team if is_due(fit)}:
+            for fit, answers in self._rows.measure(probes).items():
+                tree = self._growers[fit].advance(answers)
+                if tree is not None:
+                    self._rows.add_tree(fit, tree)
+
 
 def fit_models(cards: DataFrame, fits: Sequence[Fit], binning: Binning = Binning()) -> list[TreeModel]:
     """Run all fits to the end. ``cards`` is read several times, so it should be stored or materialised."""

@@ -155,7 +155,7 @@ def test_a_model_depends_neither_on_the_layout_nor_on_the_fits_beside_it(odd):
     fit = Fit(INPUTS, BoostingSettings(rounds=15))
     other = Fit(INPUTS[3:6], BoostingSettings(rounds=4, max_depth=2))
     reordered = odd.profiles().orderBy(F.desc("amount_mean")).repartition(5)
-    assert fit_models(reordered, [other, fit])[1] == fit_models(odd.profiles(), [fit])[0]
+    assert fit_models(reordered, [other, fit, other, other])[1] == fit_models(odd.profiles(), [fit])[0]
 
 
 def test_many_blocks_and_reducer_levels_give_the_same_model(spark, odd, monkeypatch):
@@ -182,6 +182,23 @@ def test_a_fit_survives_losing_its_cached_blocks_and_leaves_nothing_behind(spark
     assert model == fit_models(odd.profiles(), [fit])[0]
 
 
+def test_a_failure_in_one_team_ends_all_fits(spark, odd, monkeypatch):
+    add_tree, added = training_rows.TrainingRows.add_tree, []
+
+    def failing(rows, model, tree):
+        if model == 1:
+            raise InterruptedError("stopped by the test")
+        added.append(model)
+        add_tree(rows, model, tree)
+
+    monkeypatch.setattr(training_rows.TrainingRows, "add_tree", failing)
+    cached_before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    with pytest.raises(InterruptedError):
+        fit_models(odd.profiles(), [Fit(INPUTS, BoostingSettings(l1=0))] * 4)
+    assert added.count(0) < 500
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_when_no_split_gains_the_model_predicts_the_prior(odd, cards):
     model = fit_model(odd.profiles(), INPUTS, BoostingSettings(l1=1000))
     assert [tree.feature for tree in model.trees] == [[LEAF]]
