@@ -107,7 +107,7 @@ class Booster:
             return not self.is_finished(fit) and len(self._growers[fit].trees) < until_round
 
         while probes := {fit: self._growers[fit].probes() for fit in team if is_due(fit)}:
-            for fit, answers in self._rows.measure(probes).items():
+            for fit, answers in self._rows.measure(probes, [grower.turn for grower in self._growers]).items():
                 tree = self._growers[fit].advance(answers)
                 if tree is not None:
                     self._rows.add_tree(fit, tree)

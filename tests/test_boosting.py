@@ -199,6 +199,21 @@ def test_a_failure_in_one_team_ends_all_fits(spark, odd, monkeypatch):
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
+def test_passes_are_not_wasted_when_a_single_cut_gains(spark, monkeypatch):
+    # Only the cut between the classes has a gradient sum, 50, that exceeds the penalty.
+    cards = spark.range(200).selectExpr("string(id) AS card_number", "int(id >= 100) AS target", "id AS x")
+    measure, passes = training_rows.TrainingRows.measure, []
+
+    def counting(*arguments):
+        passes.append(1)
+        return measure(*arguments)
+
+    monkeypatch.setattr(training_rows.TrainingRows, "measure", counting)
+    model = fit_model(cards, ["x"], BoostingSettings(rounds=20, l1=49.9))
+    assert [tree.threshold[0] for tree in model.trees] == [99] * 20
+    assert len(passes) < 35
+
+
 def test_when_no_split_gains_the_model_predicts_the_prior(odd, cards):
     model = fit_model(odd.profiles(), INPUTS, BoostingSettings(l1=1000))
     assert [tree.feature for tree in model.trees] == [[LEAF]]
