@@ -5,15 +5,21 @@ and ``labels`` (doc_id, quality, toxic), each as ``NAME.parquet``. Where an oper
 long lists, the report gives their digest, so that two runs are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendprint.llm.decontamination import contamination
 from spendprint.llm.documents import DOC_ID, ascii_lower, text_or_empty
 from spendprint.llm.exact_duplicates import exact_duplicates
+from spendprint.llm.importance import fit_log_ratios, resample
 from spendprint.llm.minhash import MinHashSettings
 from spendprint.llm.near_duplicates import near_duplicates
+from spendprint.llm.personal_data.detection import find_personal_data, train_detector
+from spendprint.llm.personal_data.patterns import CERTAIN_KINDS
+from spendprint.llm.pieces import encode, load_vocabulary
+from spendprint.llm.repeated_passages import remove_repeated_passages
 from spendprint.llm.sharding import assign_shards
+from spendprint.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from spendprint.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from spendprint.sources import files
 
@@ -32,6 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return files.read_table(spark, files.join(data_dir, f"{name}.parquet"), f"{name} table")
 
 
+def labelled_share(labels: DataFrame, label: str, default: float) -> float:
+    """The share of the documents with this label whose label is 1, or ``default`` if none has the label."""
+    by_document = labels.dropna(subset=[DOC_ID, label]).groupBy(DOC_ID).agg(F.max(F.col(label) == 1).alias(label))
+    return by_document.agg(F.coalesce(F.avg(F.col(label).cast("int")), F.lit(default))).first()[0]
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, linked where word pairs overlap by 80% or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"), MinHashSettings(shingle_words=2))
@@ -70,3 +82,58 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's best SentencePiece segmentations, and whether decoding gives its text back."""
+    return encode(read_table(spark, data_dir, "documents"), load_vocabulary(model_path))
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance weight towards those labelled good, and whether resampling keeps it.
+
+    It keeps as large a share of the corpus as is labelled good, or everything if nothing is labelled.
+    """
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    log_ratios = fit_log_ratios(docs, labels.where(F.col("quality") == 1))
+    return resample(docs, log_ratios, labelled_share(labels, "quality", default=1.0))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data. The counts and the digest are of the certain spans alone."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents"), train_detector()).select(
+        DOC_ID,
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(of_kind(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. A quarter is ``held_out``: training sees neither its texts nor its labels."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col(DOC_ID).cast("string").cast("binary")) % 4).eqNullSafe(2)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    prior = labelled_share(labels, "toxic", default=0.0)
+    model = train_toxicity(docs.where(~held_out), labels.where(F.col("toxic") == 1), prior)
+    return score_toxicity(docs, model).select(
+        DOC_ID, held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    )
+
+
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and the digest of what is left."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        DOC_ID,
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -3,7 +3,7 @@
 Ragged data is held as ``values`` and ``bounds``: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from string import punctuation, whitespace
 from typing import NamedTuple
@@ -11,8 +11,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from spendprint.llm.documents import TEXT
+from spendprint.llm.documents import TEXT, text_or_empty
 
 BATCH_BYTES = 2**20
 
@@ -23,6 +25,7 @@ WORDS_ONLY = WORDS_AND_MARKS % 2
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_VALUES_AT_ONCE = 2**16
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -54,6 +57,11 @@ class Ragged(NamedTuple):
         places = np.flatnonzero(wanted)
         return Ragged(self.values[places], np.searchsorted(places, self.bounds))
 
+    def between(self, first: int, last: int) -> "Ragged":
+        """A view of the rows from ``first`` up to ``last``."""
+        bounds = self.bounds[first : last + 1]
+        return Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in the given order."""
         return slices(self.values, self.bounds[rows], self.bounds[rows + 1])
@@ -86,7 +94,7 @@ class Ragged(NamedTuple):
     def of_lists(cls, lists: pa.Array | pa.ChunkedArray) -> "Ragged":
         """The numbers of every list. Null has none."""
         sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return cls(pc.list_flatten(lists).to_numpy(), bounds_of(sizes))
+        return cls(pc.list_flatten(lists).to_numpy(zero_copy_only=False), bounds_of(sizes))
 
 
 class Tokens(NamedTuple):
@@ -118,12 +126,20 @@ class Tokens(NamedTuple):
         return Ragged(np.diff(totals, prepend=np.uint64(0)), self.bounds)
 
 
-def bounded_batches(
-    batches: Iterable[pa.RecordBatch], most_bytes: int = BATCH_BYTES, column: str = TEXT
-) -> Iterator[pa.RecordBatch]:
+def from_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """A column that ``compute`` derives from the rows' texts, one bounded batch at a time. Null counts as empty."""
+
+    @F.arrow_udf(result_type)
+    def computed(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(batch[TEXT]) for batch in bounded_batches([pa.record_batch({TEXT: texts})])])
+
+    return computed(text_or_empty())
+
+
+def bounded_batches(batches: Iterable[pa.RecordBatch], most_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most ``most_bytes`` of text before their last row."""
     for batch in batches:
-        before = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
+        before = bounds_of(pc.binary_length(batch[TEXT]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(run_bounds(before // most_bytes)):
             yield batch.slice(start, end - start)
 
@@ -146,8 +162,11 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> Ragged:
 
 def slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
     """One row per pair, holding ``values[start:end]``."""
-    places = ranges(starts, ends)
-    return Ragged(values.take(places.values), places.bounds)
+    bounds = bounds_of(ends - starts)
+    taken = np.empty(bounds[-1], values.dtype)
+    for first, last in pairwise(run_bounds(bounds[:-1] // _VALUES_AT_ONCE)):
+        taken[bounds[first] : bounds[last]] = values.take(ranges(starts[first:last], ends[first:last]).values)
+    return Ragged(taken, bounds)
 
 
 def leading_bytes(data: np.ndarray, places: np.ndarray | slice, count: np.ndarray | int) -> np.ndarray:
