@@ -8,25 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "business_transactions",
-    "consumer_transactions",
-    "merchants",
-    "archived_profiles",
-    "saved_models",
-    "model_trees",
-    "score_log",
-)
-
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
-    """The result of DuckDB SQL over the standard tables of a folder."""
+    """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{pattern}'")
+        for path in Path(folder).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{pattern}'")
         return connection.sql(sql).to_arrow_table()
 
 
