@@ -107,7 +107,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """
 
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array([detector.spans(text) if text else [] for text in _worth_searching(texts)], _SPANS)
+        return pa.array(_spans_of(texts, detector), _SPANS)
 
     require_columns(docs, [TEXT], "The document table")
     ship_package(docs.sparkSession)
@@ -121,8 +121,7 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     """
 
     def redacted(texts: pa.Array) -> pa.Array:
-        changed = [text and _replaced(text, detector.spans(text)) for text in _worth_searching(texts)]
-        return pc.coalesce(pa.array(changed, texts.type), texts)
+        return pa.array(list(map(_replaced, texts.to_pylist(), _spans_of(texts, detector))), pa.string())
 
     require_columns(docs, [TEXT], "The document table")
     ship_package(docs.sparkSession)
@@ -149,9 +148,9 @@ def _labelled_candidates(examples: Sequence[Example]) -> tuple[np.ndarray, np.nd
     )
 
 
-def _worth_searching(texts: pa.Array) -> list[str | None]:
-    """The texts, with None for those that cannot hold a span."""
-    return pc.if_else(pc.match_substring_regex(texts, SIGN_OF_A_SPAN), texts, None).to_pylist()
+def _spans_of(texts: pa.Array, detector: Detector) -> list[list[Span]]:
+    has_sign = pc.match_substring_regex(texts, SIGN_OF_A_SPAN).to_pylist()
+    return [detector.spans(text.as_py()) if may_hold_one else [] for text, may_hold_one in zip(texts, has_sign)]
 
 
 def _replaced(text: str, spans: Iterable[Span]) -> str:

@@ -69,9 +69,9 @@ def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> C
     @F.arrow_udf("binary")
     def spelled(lists: pa.Array) -> pa.Array:
         pieces = Ragged(lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
-        return pc.if_else(lists.is_valid(), shared.value.decode(pieces), None).cast(pa.binary())
+        return shared.value.decode(pieces).cast(pa.binary())
 
-    return F.make_valid_utf8(spelled(ids).cast("string"))
+    return F.when(F.isnotnull(ids), F.make_valid_utf8(spelled(ids).cast("string")))
 
 
 def _encoded_batch(batch: pa.RecordBatch, vocabulary: Vocabulary, n_best: int) -> pa.RecordBatch:
