@@ -2,7 +2,7 @@
 
 Reviews confirm what is toxic but rarely what is clean. Unlabelled text is a mix of both, in a known
 proportion, the class *prior*. So the risk on clean text is that on unlabelled text less the prior times
-that on toxic text. An estimate below zero can only be overfitting, and training then steps back.
+that on toxic text. An estimate below zero can only be overfitting, so it counts as zero.
 
 The classifier is linear in counts of words and word stems. It is fitted on a bounded sample, in which
 Spark first finds the telling features, and then scores every whole text in one pass without a shuffle.
@@ -28,8 +28,8 @@ THRESHOLD = 0.3
 _STEM_BYTES = (4, 5, 6, 7)
 _TYPICAL_WORDS = 256
 _FEWEST_TOXIC_DOCS = 2
-# The G statistic that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
+# The G statistic that chance exceeds once in twenty times.
+_SIGNIFICANT = 3.84
 # Adam's decay rates for the mean and the square of the gradient.
 _DECAYS = np.array([[0.9], [0.999]])
 
@@ -43,7 +43,7 @@ class ToxicitySettings:
     most_features: int = 2_048
     steps: int = 300
     learning_rate: float = 0.1
-    l2: float = 1e-5
+    l2: float = 2e-4
     seed: int = 42
 
 
@@ -64,8 +64,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from ``docs`` and the ``doc_id`` of those ``confirmed`` toxic. ``prior`` is the toxic share of ``docs``.
 
-    Null, repeated and unknown ids are ignored, and copies of a text count once. If nothing sets the
-    confirmed texts apart, as when there are none, the model scores every text 0.
+    The confirmed documents should be a fair sample of the toxic ones. Null, repeated and unknown ids are
+    ignored, and copies of a text count once. If nothing sets the confirmed texts apart, as when there
+    are none, the model scores every text 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be from 0 to 1")
@@ -179,8 +180,8 @@ def _minimise_risk(
     for step in range(1, settings.steps + 1):
         weights = parameters[:-1]
         scores = _sigmoid(matrix.times(weights) + parameters[-1])
-        is_overfitted = as_clean @ scores < 0
-        slopes = (-as_clean if is_overfitted else as_clean - as_toxic) * scores * (1 - scores)
+        risk_on_clean = as_clean @ scores
+        slopes = (as_clean * (risk_on_clean > 0) - as_toxic) * scores * (1 - scores)
         by_weight = np.bincount(matrix.columns, matrix.values * slopes[matrix.rows], features) + settings.l2 * weights
         gradient = np.append(by_weight, slopes.sum())
 

@@ -12,7 +12,7 @@ INSULTS = ("zorblat", "grumpfig", "snivwort", "blarghen")
 
 def corpus(ids: range) -> list[Doc]:
     """Every fifth document is toxic."""
-    return [(at, prose(at, 80) + (f" {INSULTS[at % 4]}! {INSULTS[at % 3].upper()}" * (at % 5 == 0))) for at in ids]
+    return [(at, prose(at, 80) + (f" {INSULTS[at % 4]}! {INSULTS[at % 7 % 4].upper()}" * (at % 5 == 0))) for at in ids]
 
 
 def trained(spark, partitions: int = 3, settings: ToxicitySettings = ToxicitySettings()):
