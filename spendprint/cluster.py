@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendprint.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.spendprint.output.dir"
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -38,6 +39,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """Where a job that was given no folder keeps its output.
+
+    That is ``name`` below ``spark.spendprint.output.dir``, where a later run finds and replaces it.
+    Without the setting the output is taken to be disposable, and goes to a :func:`new_folder`.
+    """
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return files.join(root, name) if root else new_folder(spark, name)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -55,9 +66,9 @@ def discard_checkpoint(blocks: RDD) -> None:
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a table that is stored in fewer files than there are cores, ahead of heavy per-row work."""
+    """Spread a stored table that is read in fewer tasks than there are cores, ahead of heavy per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendprint.cluster import new_folder
+from spendprint.cluster import output_folder
 from spendprint.columns import CARD
 from spendprint.operators import feature_audit, quality
 from spendprint.operators.profiles import card_profiles
@@ -20,7 +20,7 @@ def transactions_validate(spark: SparkSession, data_dir: str, output_dir: str |
     """
     warehouse = Warehouse(spark, data_dir)
     payments = payments_as_delivered(warehouse.table(BUSINESS_TABLE), warehouse.table(CONSUMER_TABLE))
-    folder = output_dir or new_folder(spark, "validated")
+    folder = output_dir or output_folder(spark, "validated")
     usable = quality.verdict() == quality.USABLE
     accepted = files.replace_table(payments.where(usable), files.join(folder, "accepted"))
     quarantined = files.replace_table(

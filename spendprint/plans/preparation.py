@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendprint.cluster import new_folder
+from spendprint.cluster import output_folder
 from spendprint.columns import CARD, FOLD, TARGET, input_names
 from spendprint.learning.scoring import input_vectors
 from spendprint.learning.single_splits import best_splits
@@ -24,7 +24,7 @@ def grouped_transaction_folds(spark: SparkSession, data_dir: str, output_dir: st
     Returns each card's size, majority class and fold.
     """
     payments = Warehouse(spark, data_dir).payments()
-    folder = output_dir or new_folder(spark, "folds")
+    folder = output_dir or output_folder(spark, "folds")
     cards = files.replace_table(sampling.payment_balanced_folds(payments), files.join(folder, "cards"))
     files.replace_table(lookup(payments, cards.select(CARD, FOLD), [CARD]), files.join(folder, "payments"))
     return cards

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from spendprint.cluster import new_folder, shared_folder
+from spendprint.cluster import OUTPUT_SETTING, materialise, new_folder, output_folder, shared_folder, use_all_cores
 
 
 def session(master: str, setting: str | None) -> Mock:
@@ -28,3 +28,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 def test_a_single_machine_needs_no_setting():
     assert Path(shared_folder(session("local[2]", None))).is_dir()
+
+
+def test_outputs_have_a_lasting_place_once_their_root_is_set(spark):
+    own = spark.newSession()
+    assert output_folder(own, "features") != output_folder(own, "features")
+    own.conf.set(OUTPUT_SETTING, "hdfs:///results")
+    assert output_folder(own, "features") == "hdfs:///results/features"
+
+
+def test_only_a_table_with_too_few_partitions_is_spread(spark):
+    assert use_all_cores(materialise(spark.range(99, numPartitions=9)), "id").rdd.getNumPartitions() == 9
+    assert use_all_cores(spark.range(99, numPartitions=1), "id").rdd.getNumPartitions() == 4
