@@ -11,3 +11,7 @@ class SingleClassError(ValueError):
 
 class MissingInputError(FileNotFoundError):
     """A table or model that a job reads has not been stored."""
+
+
+class ChangedDeliveryError(ValueError):
+    """Payments that were merged into a stored table are no longer in their delivery as they were."""

@@ -1,7 +1,10 @@
 """Joins in which null is a key like any other, and the handling of keys that hold many rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 100_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_MOST_LISTED_KEYS = 32
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 _SALTS = "_salts"
@@ -34,13 +38,17 @@ def by_key_size(
     """Compute one result in two ways: ``hot`` for keys with many rows, ``ordinary`` for the rest.
 
     ``ordinary`` may put a whole key on one task, which is cheapest; ``hot`` must not.
+    While the hot keys are few they are named in plain filters, which reach the scan.
     """
     hot_keys = _hot_keys(rows, keys, hot_key_rows)
-    if hot_keys is None:
+    if not hot_keys:
         return ordinary(rows)
-    return ordinary(join_on(rows, hot_keys, keys, "left_anti")).unionByName(
-        hot(join_on(rows, hot_keys, keys, "left_semi"))
-    )
+    if len(hot_keys) <= _MOST_LISTED_KEYS:
+        matches = (reduce(and_, (F.col(key).eqNullSafe(own[key]) for key in keys)) for own in hot_keys.to_pylist())
+        is_hot = reduce(or_, matches)
+        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    listed = _broadcast(hot_keys, rows, keys)
+    return ordinary(join_on(rows, listed, keys, "left_anti")).unionByName(hot(join_on(rows, listed, keys, "left_semi")))
 
 
 def lookup(
@@ -60,10 +68,11 @@ def lookup(
     """
     if _measured_bytes(dimension) <= broadcast_bytes:
         return join_on(facts, F.broadcast(dimension), keys, how)
-    hot_keys = _hot_keys(facts, keys, hot_key_rows)
-    if hot_keys is None:
+    found = _hot_keys(facts, keys, hot_key_rows)
+    if not found:
         return join_on(facts, dimension, keys, how)
 
+    hot_keys = _broadcast(found, facts, keys)
     salts = F.coalesce(_SALTS, F.lit(1))
     dealt = join_on(facts, hot_keys, keys, "left").withColumn(
         _SALT, F.pmod(F.xxhash64(F.spark_partition_id()), salts)
@@ -84,8 +93,8 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.agg(total(row_bytes)).first()[0]
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame | None:
-    """The keys with more than about ``hot_key_rows`` rows, ready to broadcast, or None.
+def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> pa.Table:
+    """The keys with more than about ``hot_key_rows`` rows, and how many tasks each would fill.
 
     They are found on a sample and only decide which way a row takes, never whether it counts.
     The ``MAX_HOT_KEYS`` largest are kept, so any other key holds a negligible share of the rows.
@@ -97,5 +106,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFr
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") / (fraction * hot_key_rows)).alias(_SALTS))
     )
-    largest = sizes.where(F.col(_SALTS) > 1).orderBy(F.desc(_SALTS)).limit(MAX_HOT_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(largest, sizes.schema)) if largest else None
+    return sizes.where(F.col(_SALTS) > 1).orderBy(F.desc(_SALTS)).limit(MAX_HOT_KEYS).toArrow()
+
+
+def _broadcast(hot_keys: pa.Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    schema = rows.select(*keys).schema.toNullable().add(_SALTS, "long")
+    return F.broadcast(rows.sparkSession.createDataFrame(hot_keys, schema))

@@ -50,15 +50,19 @@ def performance_by_bank(scored: DataFrame, banks: DataFrame) -> DataFrame:
 def flagged_spend_by_sector(scored: DataFrame, payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Per merchant sector: all spend on consumer cards, and the part of it on flagged cards."""
     consumers = scored.where(~is_business()).select(CARD, "is_business")
-    card_sectors = (
-        lookup(payments.select(CARD, MERCHANT, AMOUNT), merchants.select(MERCHANT, "sector"), [MERCHANT])
-        .groupBy(CARD, "sector")
+    card_merchants = (
+        payments.groupBy(CARD, MERCHANT)
         .agg(F.count("*").alias("payments"), F.sum(AMOUNT).alias("amount"))
+        .join(consumers, CARD)
+    )
+    card_sectors = (
+        lookup(materialise(card_merchants), merchants.select(MERCHANT, "sector"), [MERCHANT])
+        .groupBy(CARD, "is_business", "sector")
+        .agg(F.sum("payments").alias("payments"), F.sum("amount").alias("amount"))
     )
     flagged = F.col("is_business")
     return (
-        card_sectors.join(consumers, CARD)
-        .groupBy("sector")
+        card_sectors.groupBy("sector")
         .agg(
             F.count("*").alias("cards"),
             total("payments").alias("tx_count"),

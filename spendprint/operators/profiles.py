@@ -14,12 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from spendprint.columns import AMOUNT, CARD, CATEGORY, MERCHANT, TIME
+from spendprint.cluster import materialise
+from spendprint.columns import AMOUNT, CARD, CATEGORY, MERCHANT, TARGET, TIME
 from spendprint.functions.clock import MICROS_PER_DAY, MICROS_PER_MINUTE, clock_micros, month_start
 from spendprint.functions.payments import is_advertising, is_business, is_night
 from spendprint.operators.joins import HOT_KEY_ROWS, by_key_size, join_on
 from spendprint.settings import PaymentRules
 
+PROFILED_COLUMNS = (CARD, TIME, AMOUNT, CATEGORY, MERCHANT, "is_recurring", TARGET)
+
 # Payments without a time come before all others and form a day of their own.
 _UNKNOWN_TIME = -MICROS_PER_DAY
 
@@ -94,8 +97,8 @@ def card_profiles(
         return _features(_summaries_with_places(rows, rules, keys), keys)
 
     def minute_by_minute(rows: DataFrame) -> DataFrame:
-        summaries = period_summaries(minute_summaries(rows, rules, keys), keys)
-        return profiles_from_summaries(summaries, places_paid(rows, keys), keys)
+        minutes, places = _minutes_and_places(rows, rules, keys)
+        return profiles_from_summaries(period_summaries(minutes, keys), place_counts(places, keys), keys)
 
     return by_key_size(payments, keys, in_one_pass, minute_by_minute, hot_key_rows)
 
@@ -149,12 +152,16 @@ def places_paid(payments: DataFrame, keys: Sequence[str] = (CARD,)) -> DataFrame
     return payments.selectExpr(*keys, places).distinct()
 
 
-def profiles_from_summaries(summaries: DataFrame, places: DataFrame, keys: Sequence[str] = (CARD,)) -> DataFrame:
-    """Profiles from one summary per key and the :func:`places_paid`."""
-    diversity = _aggregate(
+def place_counts(places: DataFrame, keys: Sequence[str] = (CARD,)) -> DataFrame:
+    """Every key's numbers of ``merchants`` and ``categories`` among its :func:`places_paid`."""
+    return _aggregate(
         places.groupBy(*keys), "count_if(is_merchant) AS merchants", "count_if(NOT is_merchant) AS categories"
     )
-    return _features(join_on(summaries, diversity, keys, "left"), keys)
+
+
+def profiles_from_summaries(summaries: DataFrame, places: DataFrame, keys: Sequence[str] = (CARD,)) -> DataFrame:
+    """Profiles from one summary per key and the :func:`place_counts`."""
+    return _features(join_on(summaries, places, keys, "left"), keys)
 
 
 def gap_before_summary(keys: Sequence[str] = (CARD,)) -> Column:
@@ -163,6 +170,17 @@ def gap_before_summary(keys: Sequence[str] = (CARD,)) -> Column:
     return F.expr(_gap_minutes(previous, "first_micros"))
 
 
+def _minutes_and_places(payments: DataFrame, rules: PaymentRules, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The :func:`minute_summaries` and one row per distinct place, both from a single scan and shuffle."""
+    grains = ["minute", MERCHANT, CATEGORY]
+    rows = _measurable(payments, rules, keys).selectExpr("*", f"micros div {MICROS_PER_MINUTE} AS minute")
+    groups = rows.groupingSets([[*keys, grain] for grain in grains], *keys, *grains)
+    both = materialise(
+        _aggregate(groups, *_SUMMARY_OF_PAYMENTS, "0L AS gap_minutes", f"grouping({MERCHANT}) = 0 AS is_merchant")
+    )
+    return both.where("minute IS NOT NULL").drop(*grains, "is_merchant"), both.where("minute IS NULL")
+
+
 def _summaries_with_places(payments: DataFrame, rules: PaymentRules, keys: Sequence[str]) -> DataFrame:
     """One summary per key, with its numbers of distinct places, for keys that fit on one task."""
     # Ordering by day lets both windows share one sort, and sets count values without a further shuffle.

@@ -5,54 +5,54 @@ Run again with the same ``output_dir``, a job carries on with the table that it
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendprint.cluster import new_folder
+from spendprint.cluster import output_folder
 from spendprint.columns import POSTED
 from spendprint.sources.warehouse import Warehouse
-from spendprint.streaming import payments, profiles, scores
+from spendprint.streaming import deliveries, payments, profiles, scores
 
 
 def card_features_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The profile table, built by merging in one month's delivery of payments after another."""
     delivered = Warehouse(spark, data_dir).payments([POSTED])
-    return profiles.merge_deliveries(delivered, output_dir or new_folder(spark, "delivered-profiles"))
+    return deliveries.merge_deliveries(delivered, output_dir or output_folder(spark, "delivered-profiles"))
 
 
 def latest_scores_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each card's newest usable score, kept by merging in one scoring run after another."""
     log = Warehouse(spark, data_dir).score_log()
-    return scores.merge_runs(log, output_dir or new_folder(spark, "latest-scores"))
+    return scores.merge_runs(log, output_dir or output_folder(spark, "latest-scores"))
 
 
 def stream_transactions_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving payments, labelled and enriched, to one table. Returns its daily control totals."""
     arriving = Warehouse(spark, data_dir).payment_stream()
-    table = payments.start_ingest(arriving, output_dir or new_folder(spark, "ingest"))
+    table = payments.start_ingest(arriving, output_dir or output_folder(spark, "ingest"))
     return payments.ingest_summary(table.when_finished())
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each card's daily spend and payment count, with past days corrected for late payments."""
     arriving = Warehouse(spark, data_dir).payment_stream([POSTED])
-    return payments.start_daily_activity(arriving, output_dir or new_folder(spark, "days")).when_finished()
+    return payments.start_daily_activity(arriving, output_dir or output_folder(spark, "days")).when_finished()
 
 
 def stream_payment_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Runs of payments at most 30 minutes apart on one card, as when a firm settles its bills."""
     arriving = Warehouse(spark, data_dir).payment_stream()
-    return payments.start_bursts(arriving, output_dir or new_folder(spark, "bursts")).when_finished()
+    return payments.start_bursts(arriving, output_dir or output_folder(spark, "bursts")).when_finished()
 
 
 def stream_card_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The full profile table, kept exact while payments arrive out of order."""
     arriving = Warehouse(spark, data_dir).payment_stream()
-    return profiles.start_profiles(arriving, output_dir or new_folder(spark, "profiles")).when_finished()
+    return profiles.start_profiles(arriving, output_dir or output_folder(spark, "profiles")).when_finished()
 
 
 def stream_business_watchlist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The consumer cards that currently look like businesses; cards join and leave as they pay."""
     warehouse = Warehouse(spark, data_dir)
     _, model = warehouse.models().current()
-    folder = output_dir or new_folder(spark, "watchlist")
+    folder = output_dir or output_folder(spark, "watchlist")
     return profiles.start_watchlist(warehouse.payment_stream(), model, folder).when_finished()
 
 
@@ -60,11 +60,11 @@ def stream_profile_scoring(spark: SparkSession, data_dir: str, output_dir: str |
     """The current model's prediction for every profile that has arrived."""
     warehouse = Warehouse(spark, data_dir)
     model_id, model = warehouse.models().current()
-    folder = output_dir or new_folder(spark, "predictions")
+    folder = output_dir or output_folder(spark, "predictions")
     return scores.start_scoring(warehouse.profile_stream(), model_id, model, folder).when_finished()
 
 
 def stream_score_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Failures, mean score and accuracy of arriving predictions, per run and day."""
     arriving = Warehouse(spark, data_dir).score_stream()
-    return scores.start_monitor(arriving, output_dir or new_folder(spark, "score-monitor")).when_finished()
+    return scores.start_monitor(arriving, output_dir or output_folder(spark, "score-monitor")).when_finished()

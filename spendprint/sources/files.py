@@ -1,6 +1,9 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spendprint.errors import MissingInputError
 
@@ -50,6 +53,24 @@ def read_table(spark: SparkSession, path: str, what: str) -> DataFrame:
     return spark.read.parquet(str(path))
 
 
+def fields_in_every_file(spark: SparkSession, path: str, wanted: StructType) -> StructType:
+    """Those of the ``wanted`` fields that all Parquet files of a table have. Only their footers are read."""
+    parquet, configuration = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+
+    def lacking(file: str) -> set[str]:
+        location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, configuration))
+        try:
+            stored = reader.getFileMetaData().getSchema()
+            return {name for name in wanted.names if not stored.containsField(name)}
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor() as pool:
+        missing = set().union(*pool.map(lacking, spark.read.schema(wanted).parquet(str(path)).inputFiles()))
+    return StructType([field for field in wanted if field.name not in missing])
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of any earlier output, and return the stored table."""
     rows.write.mode("overwrite").parquet(str(path))

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from spendprint.columns import CARD, require_columns
 from spendprint.sources import files
 from spendprint.sources.models import ModelCatalog
 from spendprint.sources.payments import labelled_payments, read_payments
@@ -76,15 +78,21 @@ class Warehouse:
 
     def profile_stream(self) -> DataFrame:
         """:meth:`profiles`, as their files arrive."""
-        return self._stream("archived_profiles", PROFILE_SCHEMA)
+        profiles = self._stream("archived_profiles", PROFILE_SCHEMA)
+        require_columns(profiles, [CARD], "The profile table")
+        return profiles
 
     def score_stream(self) -> DataFrame:
         """:meth:`score_log`, as its files arrive."""
-        return self._stream("score_log", SCORE_LOG_SCHEMA)
+        log = self._stream("score_log", SCORE_LOG_SCHEMA)
+        require_columns(log, StructType.fromDDL(SCORE_LOG_SCHEMA).names, "The score log")
+        return log
 
-    def _stream(self, name: str, schema: str) -> DataFrame:
+    def _stream(self, name: str, declared: str) -> DataFrame:
+        """A column that some stored file lacks is left out rather than read as null, so a job that needs it fails."""
         path = self.path(name)
         files.require_stored(self.spark, path, f"table {name}")
+        schema = files.fields_in_every_file(self.spark, path, StructType.fromDDL(declared))
         if files.is_file(self.spark, path):
             # A file source watches a folder or a pattern, so a single file is named by a pattern.
             path = files.join(self.folder, f"{{{name}}}.parquet")

@@ -1,33 +1,38 @@
-"""Card profiles that follow arriving payments, in deliveries or as a stream, and the watchlist on top."""
+"""Card profiles that follow arriving payments, and the watchlist on top."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from spendprint.columns import CARD, POSTED, TARGET, TIME
-from spendprint.functions.clock import month_start
+from spendprint.columns import CARD, TARGET, TIME
 from spendprint.learning.scoring import score_cards
 from spendprint.learning.trees import TreeModel
 from spendprint.operators.joins import join_on
 from spendprint.operators.portfolio import is_hidden_business
 from spendprint.operators.profiles import (
+    PROFILED_COLUMNS,
     merged_periods,
     minute_summaries,
     period_summaries,
+    place_counts,
     places_paid,
     profiles_from_summaries,
 )
 from spendprint.settings import PaymentRules
 from spendprint.sources import files
-from spendprint.sources.batch_tables import BatchLog, KeyedTable
+from spendprint.sources.batch_tables import KeyedTable, MergingLog
 from spendprint.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Trigger, apply_batches, table_path
 
+# Stored history is divided by a hash of the card. The number must stay the same for the life of a folder.
+CARD_BUCKETS = 8
+
+_BUCKET = "bucket"
 _MONTH = "month"
 _UNKNOWN_MONTH = 0
-_CARD_MONTH = (CARD, _MONTH)
+_CARD = (CARD, _BUCKET)
+_CARD_MONTH = (*_CARD, _MONTH)
 
 
 class PaymentHistory:
@@ -35,93 +40,80 @@ class PaymentHistory:
 
     A late payment can fall between two earlier ones, so a profile cannot be updated from its own
     figures. Instead, a batch redoes just the card months that it touches, from their minutes, and
-    each touched card is then put together from its months. Minutes of other months are not read.
+    each touched card is then put together from its months. Its counts of distinct places grow by the
+    places that are new. Other buckets of cards, and the minutes of other months, are not read.
 
     ``payments`` is a table or stream with the schema of the batches to come.
     """
 
-    def __init__(self, payments: DataFrame, folder: str, rules: PaymentRules = PaymentRules()) -> None:
+    def __init__(
+        self, payments: DataFrame, folder: str, rules: PaymentRules = PaymentRules(), buckets: int = CARD_BUCKETS
+    ) -> None:
         spark = payments.sparkSession
+        self.bucket = F.pmod(F.hash(CARD), F.lit(buckets)).alias(_BUCKET)
         self._rules = rules
-        minutes, places = self._summarised(payments), places_paid(payments)
-        self._minutes = BatchLog(spark, files.join(folder, "minutes"), minutes.schema, [_MONTH])
-        self._places = BatchLog(spark, files.join(folder, "places"), places.schema)
-        months = period_summaries(minutes, _CARD_MONTH)
-        self._months = KeyedTable(spark, files.join(folder, "months"), months.schema, _CARD_MONTH)
-        self.profile_schema = profiles_from_summaries(merged_periods(months), places).schema
-
-    def add(self, batch: int, payments: DataFrame) -> DataFrame:
-        """Take in a batch, or what a stop left out of it, and return the new profiles of its cards."""
-        self._minutes.append(batch, self._summarised(payments))
-        arrived = self._minutes.read([batch])
-
-        places, known_places = places_paid(payments), _touched_by(arrived, self._places.read(), [CARD])
-        self._places.append(batch, join_on(places, known_places, places.columns, "left_anti"))
-
-        months = [month for (month,) in arrived.select(_MONTH).distinct().collect()]
-        earlier = self._minutes.read([number for number in self._minutes.batches() if number < batch])
-        affected = _touched_by(arrived, earlier.where(F.col(_MONTH).isin(months)), _CARD_MONTH)
-        self._months.upsert(batch, period_summaries(arrived.unionByName(affected), _CARD_MONTH))
+        rows = self._addressed(payments)
+        minutes, places = minute_summaries(rows, rules, _CARD_MONTH), places_paid(rows, _CARD)
+        months, counts = period_summaries(minutes, _CARD_MONTH), place_counts(places, _CARD)
+        self._minutes = MergingLog(spark, files.join(folder, "minutes"), minutes.schema, [_MONTH, _BUCKET])
+        self._places = MergingLog(spark, files.join(folder, "places"), places.schema, [_BUCKET])
+        self._months = KeyedTable(spark, files.join(folder, "months"), months.schema, _CARD_MONTH, [_BUCKET])
+        self._counts = KeyedTable(spark, files.join(folder, "place_counts"), counts.schema, _CARD, [_BUCKET])
+        self.profile_schema = profiles_from_summaries(merged_periods(months), counts).schema
+
+    def add(self, batch: int, payments: DataFrame) -> tuple[DataFrame, Column]:
+        """Take in a batch, or what a stop left out of it.
+
+        Returns the new profiles of its cards, and a condition that selects their buckets.
+        """
+        rows = self._addressed(payments).persist()
+        try:
+            months, buckets = rows.agg(F.collect_set(_MONTH), F.collect_set(_BUCKET)).first()
+            nearby = F.col(_BUCKET).isin(buckets)
+            self._redo_months(batch, rows, nearby & F.col(_MONTH).isin(months))
+            self._count_new_places(batch, rows, nearby)
+        finally:
+            rows.unpersist()
+        counts = self._counts.upserted_by(batch)
+        card_months = _touched_by(counts, self._months.read(nearby), [CARD])
+        return profiles_from_summaries(merged_periods(card_months), counts), nearby
+
+    def _addressed(self, payments: DataFrame) -> DataFrame:
+        month = F.coalesce(F.year(TIME) * 100 + F.month(TIME), F.lit(_UNKNOWN_MONTH))
+        return payments.select(*PROFILED_COLUMNS, self.bucket, month.alias(_MONTH))
 
-        redone = self._months.upserted_by(batch)
-        card_months, card_places = (_touched_by(redone, kept.read(), [CARD]) for kept in (self._months, self._places))
-        return profiles_from_summaries(merged_periods(card_months), card_places)
+    def _redo_months(self, batch: int, rows: DataFrame, nearby: Column) -> None:
+        arrived = self._minutes.append(batch, minute_summaries(rows, self._rules, _CARD_MONTH))
+        affected = _touched_by(arrived, self._minutes.read_before(batch).where(nearby), _CARD_MONTH)
+        self._months.upsert(batch, period_summaries(arrived.unionByName(affected), _CARD_MONTH))
 
-    def _summarised(self, payments: DataFrame) -> DataFrame:
-        month = F.coalesce(F.year(TIME) * 100 + F.month(TIME), F.lit(_UNKNOWN_MONTH))
-        return minute_summaries(payments.withColumn(_MONTH, month), self._rules, _CARD_MONTH)
+    def _count_new_places(self, batch: int, rows: DataFrame, nearby: Column) -> None:
+        # Joined on card and place together, so that a pooled card's merchants spread over all tasks.
+        places, known = places_paid(rows, _CARD), self._places.read_before(batch).where(nearby)
+        new = self._places.append(batch, join_on(places, known, places.columns, "left_anti"))
+        parts = place_counts(new, _CARD).unionByName(_touched_by(rows, self._counts.read(nearby), [CARD]))
+        totals = [F.sum(name).alias(name) for name in ("merchants", "categories")]
+        self._counts.upsert(batch, parts.groupBy(*_CARD).agg(*totals))
 
 
 def _touched_by(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_on(stored, arrived.select(*keys).distinct(), keys, "left_semi")
 
 
-class DeliveredProfiles:
-    """A stored profile table into which monthly deliveries are merged, oldest first.
-
-    Each card also records how many ``deliveries`` held its payments, and the ``last_delivery``.
-    """
-
-    def __init__(self, payments: DataFrame, folder: str, rules: PaymentRules = PaymentRules()) -> None:
-        self._history = PaymentHistory(payments, folder, rules)
-        bookkeeping = [StructField("deliveries", IntegerType()), StructField("last_delivery", DateType())]
-        schema = StructType([*self._history.profile_schema, *bookkeeping])
-        self.table = _card_table(payments.sparkSession, folder, schema)
-
-    def merge(self, month: date | None, payments: DataFrame) -> None:
-        """Apply one month's delivery; None stands for the undated one. A finished delivery is skipped."""
-        batch = 0 if month is None else month.year * 100 + month.month
-        if not self.table.accepts(batch):
-            return
-        earlier = self.table.read().select(CARD, "deliveries")
-        profiles = join_on(self._history.add(batch, payments), earlier, [CARD], "left").withColumns(
-            {"deliveries": F.zeroifnull("deliveries") + 1, "last_delivery": F.lit(month).cast("date")}
-        )
-        self.table.upsert(batch, profiles)
-
-
-def merge_deliveries(payments: DataFrame, folder: str, rules: PaymentRules = PaymentRules()) -> DataFrame:
-    """Merge payments into the table under ``folder`` by month of posting, and return that table.
-
-    Payments without a posting date come first. A rerun goes on with the first unfinished delivery,
-    so pass only months that are complete; use :func:`start_profiles` for payments that trickle in.
-    """
-    profiles = DeliveredProfiles(payments, folder, rules)
-    months = [row[0] for row in payments.select(month_start(POSTED)).distinct().collect()]
-    for month in sorted(months, key=lambda month: (month is not None, month)):
-        profiles.merge(month, payments.where(_posted_in(month)))
-    return profiles.table.read()
-
-
 def start_profiles(
-    payments: DataFrame, folder: str, rules: PaymentRules = PaymentRules(), trigger: Trigger = UNTIL_CAUGHT_UP
+    payments: DataFrame,
+    folder: str,
+    rules: PaymentRules = PaymentRules(),
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    buckets: int = CARD_BUCKETS,
 ) -> LiveTable:
     """Keep every card's profile equal to what a batch build over all payments so far would give."""
-    history = PaymentHistory(payments, folder, rules)
-    table = _card_table(payments.sparkSession, folder, history.profile_schema)
+    history = PaymentHistory(payments, folder, rules, buckets)
+    table = KeyedTable(payments.sparkSession, table_path(folder), history.profile_schema, [CARD])
 
     def apply(batch: int, arrived: DataFrame) -> None:
-        table.upsert(batch, history.add(batch, arrived))
+        profiles, _ = history.add(batch, arrived)
+        table.upsert(batch, profiles)
 
     return LiveTable(apply_batches(payments, apply, folder, trigger), table.read)
 
@@ -132,27 +124,19 @@ def start_watchlist(
     folder: str,
     rules: PaymentRules = PaymentRules(),
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    buckets: int = CARD_BUCKETS,
 ) -> LiveTable:
     """Keep the list of consumer cards that the model flags, rescoring a card whenever it pays."""
-    history = PaymentHistory(payments, folder, rules)
+    history = PaymentHistory(payments, folder, rules, buckets)
     card, *spend = (history.profile_schema[name] for name in (CARD, "tx_count", "amount_sum"))
-    schema = StructType([card, StructField("score", DoubleType()), *spend])
-    table = _card_table(payments.sparkSession, folder, schema)
+    schema = StructType([card, StructField("score", DoubleType()), *spend, StructField(_BUCKET, IntegerType())])
+    table = KeyedTable(payments.sparkSession, table_path(folder), schema, [CARD], [_BUCKET])
 
     def apply(batch: int, arrived: DataFrame) -> None:
-        rescored = score_cards(history.add(batch, arrived), model, [CARD, TARGET, "tx_count", "amount_sum"])
-        listed = table.read().select(CARD, F.lit(True).alias("is_listed"))
+        profiles, nearby = history.add(batch, arrived)
+        rescored = score_cards(profiles, model, [CARD, TARGET, "tx_count", "amount_sum"]).select("*", history.bucket)
+        listed = table.read(nearby).select(CARD, F.lit(True).alias("is_listed"))
         changes = rescored.join(listed, CARD, "left").where(is_hidden_business() | F.col("is_listed"))
         table.upsert(batch, changes, remove_when=~is_hidden_business())
 
-    return LiveTable(apply_batches(payments, apply, folder, trigger), table.read)
-
-
-def _card_table(spark: SparkSession, folder: str, schema: StructType) -> KeyedTable:
-    return KeyedTable(spark, table_path(folder), schema, [CARD])
-
-
-def _posted_in(month: date | None) -> Column:
-    """A plain range, so that the scan skips the files and row groups of other months."""
-    posted = F.col(POSTED)
-    return posted.isNull() if month is None else posted.between(F.lit(month), F.last_day(F.lit(month)))
+    return LiveTable(apply_batches(payments, apply, folder, trigger), lambda: table.read().drop(_BUCKET))

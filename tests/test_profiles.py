@@ -3,6 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from spendprint.cluster import materialise
 from spendprint.columns import AMOUNT, CARD
 from spendprint.errors import MissingInputError, SchemaError
 from spendprint.operators.activity import gap_statistics, payment_gaps
@@ -123,3 +124,18 @@ def test_ordinary_cards_take_one_shuffle_and_no_python(odd, capsys):
     assert (tree.count("Exchange"), tree.count("Sort"), tree.count("Scan parquet")) == (1, 1, 2)
     assert "Python" not in tree and "Arrow" not in tree
     assert "memo" not in details and "bank_name" not in details
+
+
+def test_hot_cards_cost_one_more_scan_of_each_file_with_their_filter_pushed_down(odd, monkeypatch):
+    materialised = []
+
+    def recording(rows):
+        materialised.append(rows)
+        return materialise(rows)
+
+    monkeypatch.setattr("spendprint.operators.profiles.materialise", recording)
+    profiles = card_profiles(odd.payments(), hot_key_rows=200)
+    assert_matches_sql(profiles.select("*"), sql_for("card_features_build"), odd.folder)
+    hot, ordinary = (rows._jdf.queryExecution().sparkPlan().toString() for rows in (*materialised, profiles))
+    assert hot.count("FileScan") == hot.count("PushedFilters: [EqualNullSafe(card_number,pooled)]") == 2
+    assert ordinary.count("FileScan") == 2
