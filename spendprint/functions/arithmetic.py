@@ -23,3 +23,13 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 def quotient_rounded_up(dividend: Column, divisor: int) -> Column:
     """The ceiling of a non-negative whole number over ``divisor``."""
     return quotient(dividend + (divisor - 1), divisor)
+
+
+def last_not_above(ascending: Column, value: Column) -> Column:
+    """The place, from 0, of the last element that is at most ``value``, or 0. It is found by binary search."""
+
+    def step(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further) <= value, further).otherwise(place)
+
+    return F.aggregate(F.sequence(F.ceil(F.log2(F.array_size(ascending))).cast("int"), F.lit(0)), F.lit(0), step)

@@ -2,15 +2,15 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendprint.cluster import materialise, ship_package
 from spendprint.columns import BUSINESS, CONSUMER, FOLD, TARGET
-from spendprint.functions.arithmetic import quotient, total
+from spendprint.functions.arithmetic import last_not_above, quotient, total
 from spendprint.functions.constants import doubles
 from spendprint.functions.payments import is_business
-from spendprint.functions.scores import is_probability
+from spendprint.functions.scores import f_score, is_probability
 from spendprint.operators.joins import lookup
 from spendprint.operators.metrics import (
     CLASS_COUNTS,
@@ -20,6 +20,7 @@ from spendprint.operators.metrics import (
     summed_classes,
 )
 from spendprint.operators.ordering import with_running_totals
+from spendprint.operators.sketches import estimated_quantiles
 
 RUN = "run_id"
 
@@ -91,38 +92,41 @@ def estimated_auc_and_threshold(entries: DataFrame, resolution_bits: int = 10) -
     bounds the error of both figures however rare positives are. The F-score is exact for the
     threshold returned.
     """
-    entries = materialise(entries.select(RUN, TARGET, "score"))
-    steps = 2**resolution_bits
+    steps, score = 2**resolution_bits, F.col("score")
     fractions = doubles(step / steps for step in range(steps))
-    marks = entries.where(is_business()).groupBy(RUN)
-    marks = materialise(marks.agg(F.percentile_approx("score", fractions, 10 * steps).alias("marks")))
-
-    # A binary search for the last mark at or below the score, one projection per bit.
-    placed = lookup(entries, marks, [RUN], "inner").withColumn("at", F.lit(0))
-    for bit in reversed(range(resolution_bits)):
-        reaches = F.col("marks")[F.col("at") + 2**bit] <= F.col("score")
-        placed = placed.withColumn("at", F.col("at") + F.when(reaches, 2**bit).otherwise(0))
-    mark = F.col("marks")[F.col("at")]
-    counts = materialise(
-        placed.groupBy(RUN, "at", F.signum(F.col("score") - mark))
+    marks = materialise(estimated_quantiles(entries.where(is_business()), [RUN], "score", fractions, steps))
+    mark = F.col("quantiles")[last_not_above(F.col("quantiles"), score)]
+    stretches = (
+        lookup(entries.select(RUN, TARGET, score), marks, [RUN], "inner")
+        .withColumn("mark", mark)
+        .groupBy(RUN, "mark", F.signum(score - F.col("mark")))
         .agg(
-            F.min("score").alias("score"),
+            F.min(score).alias("threshold"),
             F.count_if(is_business()).alias("positives"),
             F.count_if(~is_business()).alias("negatives"),
         )
-        .select(RUN, "score", *CLASS_COUNTS)
     )
+
+    # A run has about twice as many stretches as marks, so one window over them gives both figures.
+    run = Window.partitionBy(RUN)
+    hits, false_alarms = (F.sum(name).over(run.orderBy(F.desc("threshold"))) for name in CLASS_COUNTS)
+    figures = {
+        "f1": f_score(hits / (hits + false_alarms), hits / F.sum("positives").over(run)),
+        "wins": F.col("negatives") * (hits - F.col("positives") / 2),
+    }
+    best = F.min_by(F.struct("threshold", "f1"), F.struct(-F.col("f1"), "threshold"))
     return (
-        roc_auc(counts, [RUN])
-        .where(F.col("auc").isNotNull())
-        .join(best_threshold(counts, [RUN]), RUN)
+        stretches.withColumns(figures)
+        .groupBy(RUN)
+        .agg(*summed_classes(), F.sum("wins").alias("wins"), best.alias("best"))
+        .where(F.col("negatives") > 0)
         .select(
             RUN,
             (F.col("positives") + F.col("negatives")).alias("entries"),
             "positives",
-            F.col("auc").alias("auc_estimate"),
-            "threshold",
-            F.col("f1").alias("f1_estimate"),
+            (F.col("wins") / F.col("positives") / F.col("negatives")).alias("auc_estimate"),
+            "best.threshold",
+            F.col("best.f1").alias("f1_estimate"),
         )
     )
 

@@ -1,10 +1,15 @@
 """Estimates from mergeable sketches, whose size is fixed however busy a card or category is."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendprint.columns import AMOUNT, CARD, CATEGORY, MERCHANT, TARGET, TIME
+from spendprint.functions.arithmetic import last_not_above, total
 from spendprint.functions.clock import month_start
+from spendprint.functions.constants import doubles
+from spendprint.operators.ordering import preceding_rows
 
 # Counters kept per subject that could be reported. The frequent-items sketch errs by less than
 # 3.5 * rows / counters, so an estimate is off by under a quarter of the reporting share.
@@ -53,18 +58,45 @@ def estimated_reach(payments: DataFrame, precision: int = 14) -> DataFrame:
     )
 
 
+def estimated_quantiles(
+    rows: DataFrame, group: Sequence[str], name: str, fractions: Column, accuracy: int
+) -> DataFrame:
+    """``(*group, size, quantiles)``: how many values a group has, and one of them for each of ``fractions``.
+
+    Each is off by at most ``1 / accuracy`` in rank. Every lane boils its sketch down to evenly spaced
+    marks, and a group then orders only the marks of its lanes, weighted by the values that they stand for.
+    """
+    steps, size = 2 * accuracy, F.col("size")
+    sketch = F.percentile_approx(name, doubles((step + 0.5) / steps for step in range(steps)), 2 * steps)
+    by_lane = rows.dropna(subset=name).withColumn("lane", _lane()).groupBy(*group, "lane")
+    lanes = by_lane.agg(F.count("*").alias("size"), sketch.alias("marks"))
+
+    # A lane with fewer values than steps needs only one mark per value.
+    needed = F.least(size, F.lit(steps))
+    picks = F.transform(F.sequence(F.lit(1), needed), lambda at: F.col("marks")[F.floor((at - 0.5) * steps / needed)])
+    marks = lanes.select(*group, size, (size / needed).alias("weight"), F.posexplode(picks).alias("place", "mark"))
+    ladders = (
+        marks.withColumn("below", F.zeroifnull(F.sum("weight").over(preceding_rows(group, ["mark"]))))
+        .groupBy(*group)
+        .agg(
+            total("size", where=F.col("place") == 0).alias("size"),
+            F.sort_array(F.collect_list("below")).alias("below"),
+            F.sort_array(F.collect_list("mark")).alias("marks"),
+        )
+    )
+    quantiles = F.transform(fractions, lambda part: F.col("marks")[last_not_above(F.col("below"), part * size)])
+    return ladders.select(*group, size, quantiles.alias("quantiles"))
+
+
 def estimated_amount_quantiles(
     payments: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 99), accuracy: int = 2000
 ) -> DataFrame:
     """Payment sizes per class and category, each off by at most ``1 / accuracy`` in rank."""
-    estimates = F.percentile_approx(AMOUNT, [percent / 100 for percent in percents], accuracy)
-    return (
-        payments.where(F.col(AMOUNT).isNotNull())
-        .groupBy(TARGET, CATEGORY)
-        .agg(
-            F.count("*").alias("tx_count"),
-            *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
-        )
+    group, fractions = [TARGET, CATEGORY], doubles(percent / 100 for percent in percents)
+    return estimated_quantiles(payments, group, AMOUNT, fractions, accuracy).select(
+        *group,
+        F.col("size").alias("tx_count"),
+        *(F.col("quantiles")[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
     )
 
 

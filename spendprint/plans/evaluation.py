@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendprint.operators import metrics, score_runs
+from spendprint.operators import isotonic, metrics, score_runs
 from spendprint.operators.score_runs import RUN
 from spendprint.sources.warehouse import Warehouse
 
@@ -32,6 +32,11 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration(_entries(spark, data_dir), [RUN])
 
 
+def isotonic_score_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable score corrected to the observed share of business cards, without reversing any order."""
+    return isotonic.corrected_scores(Warehouse(spark, data_dir).score_log())
+
+
 def score_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many business cards are reached by working down each run's ranking a tenth at a time."""
     return metrics.decile_lift(_counts(spark, data_dir), [RUN])

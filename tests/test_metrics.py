@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from spendprint.operators.metrics import best_threshold, overall_auc, score_counts, threshold_curve
-from spendprint.plans.evaluation import approx_auc_and_threshold, auc_confidence_interval
+from spendprint.plans.evaluation import approx_auc_and_threshold, auc_confidence_interval, isotonic_score_correction
 from tests import brute_force, samples
 from tests.comparison import assert_same_rows
 
@@ -91,3 +91,25 @@ def test_auc_interval_agrees_with_redrawing_the_entries(spark, tmp_path):
         low, high = np.quantile([brute_force.auc(targets[draw], scores[draw]) for draw in draws], [0.025, 0.975])
         assert (row.entries, row.auc) == (len(targets), pytest.approx(brute_force.auc(targets, scores)))
         assert (row.auc_low, row.auc_high) == pytest.approx((low, high), abs=0.2 * (high - low) + 1e-9)
+
+
+def test_corrected_scores_equal_the_min_max_formula_of_isotonic_regression(spark, tmp_path):
+    log = samples.odd_score_log().to_pandas().drop_duplicates("entry_id")
+    unlabelled = [(0, None, score) for score in np.linspace(0, 1, 41)]
+    runs = {
+        run: [*zip(own.run_id, own.target.fillna(2).astype(int), own.score), *unlabelled]
+        for run, own in log.groupby("run_id")
+    }
+    folder = samples.write_tables(tmp_path, {"score_log": samples.score_log(runs)})
+
+    expected = []
+    usable = samples.read(folder, "score_log").drop_duplicates("entry_id").query("0 <= score <= 1")
+    for _, own in usable.groupby("run_id"):
+        points = own.dropna(subset="target").groupby("score").target.agg(["sum", "size"])
+        positives, sizes = (np.append(0, points[name].cumsum()) for name in ("sum", "size"))
+        levels = [
+            ((positives[at:] - positives[:at, None]) / (sizes[at:] - sizes[:at, None])).min(axis=1).max()
+            for at in range(1, len(sizes))
+        ]
+        expected += zip(own.entry_id, np.interp(own.score, points.index, levels) if levels else [None] * len(own))
+    assert_same_rows(isotonic_score_correction(spark, folder).select("entry_id", "corrected_score"), expected)
