@@ -47,18 +47,13 @@ class Booster:
     ``cuts`` holds the candidate thresholds of every feature. Use it as a context manager.
     """
 
-    def __init__(
-        self, cards: DataFrame, fits: Sequence[Fit], cuts: Mapping[str, Sequence[float]], cuts_per_pass: int
-    ) -> None:
+    def __init__(self, cards: DataFrame, fits: Sequence[Fit], cuts: Mapping[str, Sequence[float]]) -> None:
         self._spark = cards.sparkSession
         self._fits = list(fits)
         self._names = list(cuts)
         self._cuts = list(cuts.values())
-        self._rows = TrainingRows(cards, cuts, [fit.held_out_fold for fit in fits], cuts_per_pass)
-        self._growers = [
-            TreeGrower([self._names.index(name) for name in fit.features], fit.settings, self._rows.rotation)
-            for fit in fits
-        ]
+        self._rows = TrainingRows(cards, cuts, [fit.held_out_fold for fit in fits])
+        self._growers = [TreeGrower(list(map(self._names.index, fit.features)), fit.settings) for fit in fits]
 
     def __enter__(self) -> "Booster":
         return self
@@ -66,13 +61,14 @@ class Booster:
     def __exit__(self, *_) -> None:
         self._rows.close()
 
-    def grow(self, until_round: float = math.inf) -> None:
-        """Add trees until every model has ``until_round`` of them or is finished."""
+    def grow(self, until_round: float | Sequence[float] = math.inf) -> None:
+        """Add trees until every model is finished or has ``until_round`` of them, which may be given per fit."""
+        goals = until_round if isinstance(until_round, Sequence) else [until_round] * len(self._fits)
         # Teams run side by side, so that the executors work for one while splits are chosen for another.
         grow_team = inheritable_thread_target(self._spark)(self._grow_team)
         with ThreadPoolExecutor(len(self._rows.teams)) as pool:
             try:
-                for ended in as_completed([pool.submit(grow_team, team, until_round) for team in self._rows.teams]):
+                for ended in as_completed([pool.submit(grow_team, team, goals) for team in self._rows.teams]):
                     ended.result()
             except BaseException:
                 for grower in self._growers:
@@ -102,13 +98,13 @@ class Booster:
         trees = self._growers[fit].trees or [Tree.single_leaf(cover=self._rows.sizes[fit])]
         return TreeModel(features, self._rows.base_margins[fit], tuple(map(unbinned, trees)))
 
-    def _grow_team(self, team: Sequence[int], until_round: float) -> None:
+    def _grow_team(self, team: Sequence[int], goals: Sequence[float]) -> None:
         def is_due(fit: int) -> bool:
-            return not self.is_finished(fit) and len(self._growers[fit].trees) < until_round
+            return not self.is_finished(fit) and len(self._growers[fit].trees) < goals[fit]
 
-        while probes := {fit: self._growers[fit].probes() for fit in team if is_due(fit)}:
-            for fit, answers in self._rows.measure(probes, [grower.turn for grower in self._growers]).items():
-                tree = self._growers[fit].advance(answers)
+        while probes := {fit: self._growers[fit].probe() for fit in team if is_due(fit)}:
+            for fit, histograms in self._rows.measure(probes).items():
+                tree = self._growers[fit].advance(histograms)
                 if tree is not None:
                     self._rows.add_tree(fit, tree)
 
@@ -119,7 +115,7 @@ def fit_models(cards: DataFrame, fits: Sequence[Fit], binning: Binning = Binning
     require_columns(cards, [CARD, TARGET, *features], "The profile table")
     require_both_classes(cards)
     cuts = distinct_cuts(cards, features, binning.max_bins)
-    with Booster(cards, fits, cuts, binning.cuts_per_pass) as booster:
+    with Booster(cards, fits, cuts) as booster:
         booster.grow()
         return [booster.model(fit) for fit in range(len(fits))]
 
@@ -153,16 +149,8 @@ def refit_leaves(cards: DataFrame, model: TreeModel, settings: BoostingSettings
     with TrainingRows(cards, cuts) as rows:
         for tree in model.trees:
             binned = replace(tree, threshold=[bin_of.get(split, 0) for split in zip(tree.feature, tree.threshold)])
-            sums = rows.measure({0: [Probe(binned)]})[0][0].by_leaf
+            sums = rows.measure({0: Probe(binned, range(len(tree)), features=[0])})[0].sum(axis=(2, 3))
             values = leaf_value(sums, settings).tolist()
             rows.add_tree(0, replace(binned, value=values))
-            trees.append(replace(tree, value=values, cover=_covers(tree, sums[ROWS])))
+            trees.append(replace(tree, value=values, cover=tree.totals(sums[ROWS].astype(int)).tolist()))
         return replace(model, base_margin=rows.base_margins[0], trees=tuple(trees))
-
-
-def _covers(tree: Tree, rows_by_leaf: Sequence[float]) -> list[int]:
-    covers = [0] * len(tree)
-    for path in tree.paths():
-        for node in path:
-            covers[node] += int(rows_by_leaf[path[-1]])
-    return covers

@@ -4,7 +4,7 @@ from dataclasses import asdict, fields
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.param.shared import HasInputCols, HasLabelCol
 from pyspark.ml.util import (
     DefaultParamsReadable,
     DefaultParamsReader,
@@ -15,7 +15,7 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import DataFrame
 
-from spendprint.columns import input_names
+from spendprint.columns import TARGET, input_names, require_columns
 from spendprint.learning.boosting import fit_model
 from spendprint.learning.scoring import score_cards
 from spendprint.learning.trees import TreeModel
@@ -30,11 +30,11 @@ def _setting(name: str, doc: str, converter=TypeConverters.toInt) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 
 
-class BoostedTreesClassifier(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Fits regularised boosted trees on a table with ``card_number`` and ``target``.
+class BoostedTreesClassifier(Estimator, HasInputCols, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Fits regularised boosted trees on a table with ``card_number`` and ``labelCol``, by default ``target``.
 
     The parameters and their defaults are those of ``BoostingSettings``. Without ``inputCols``, all
-    features but the leaky ones are used.
+    features but the label and the leaky ones are used.
     """
 
     rounds = _setting("rounds", "most trees to fit")
@@ -46,17 +46,19 @@ class BoostedTreesClassifier(Estimator, HasInputCols, DefaultParamsReadable, Def
     feature_fraction = _setting("feature_fraction", "share of features per tree", TypeConverters.toFloat)
     min_leaf_rows = _setting("min_leaf_rows", "fewest cards in a leaf")
     seed = _setting("seed", "seed of the feature draws")
-    trees_in_flight = _setting("trees_in_flight", "most trees under construction at once")
 
     def __init__(self, **parameters) -> None:
         super().__init__()
-        self._setDefault(**asdict(BoostingSettings()))
+        self._setDefault(labelCol=TARGET, **asdict(BoostingSettings()))
         self._set(**parameters)
 
     def _fit(self, dataset: DataFrame) -> "BoostedTreesModel":
         settings = {field.name: self.getOrDefault(field.name) for field in fields(BoostingSettings)}
-        features = self.getInputCols() if self.isSet("inputCols") else input_names(dataset)
-        return BoostedTreesModel(fit_model(dataset, features, BoostingSettings(**settings)))
+        label = self.getLabelCol()
+        require_columns(dataset, [label], "The profile table")
+        features = self.getInputCols() if self.isSet("inputCols") else input_names(dataset.drop(label))
+        cards = dataset.withColumn(TARGET, dataset[label])
+        return BoostedTreesModel(fit_model(cards, features, BoostingSettings(**settings)))
 
 
 class BoostedTreesModel(Model, MLReadable, MLWritable):

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendprint.cluster import new_folder
+from spendprint.cluster import new_folder, shared_folder
 from spendprint.columns import CARD, TARGET
 from spendprint.learning.boosting import require_both_classes
 from spendprint.learning.scoring import select_inputs
@@ -40,6 +40,8 @@ def mllib_classifier(settings: BoostingSettings, binning: Binning = Binning()) -
 def fit_mllib_trees(cards: DataFrame, features: Sequence[str], settings: BoostingSettings) -> TreeModel:
     """Fit MLlib's boosted trees, as a model that can be stored, scored and explained like any other."""
     require_both_classes(cards)
+    # MLlib cuts the lineage of its running predictions only where a checkpoint folder is set.
+    shared_folder(cards.sparkSession)
     fitted = mllib_classifier(settings).fit(with_feature_vector(cards, features))
     return from_mllib(cards.sparkSession, fitted, features)
 

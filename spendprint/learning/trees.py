@@ -68,6 +68,13 @@ class Tree:
         """The number of splits on the longest path."""
         return max(map(len, self.paths())) - 1
 
+    def totals(self, by_leaf: np.ndarray) -> np.ndarray:
+        """For every node, the sum over the leaves below it. ``by_leaf`` has an entry per node, 0 for a split."""
+        totals = np.zeros_like(by_leaf)
+        for path in self.paths():
+            totals[path] += by_leaf[path[-1]]
+        return totals
+
     def leaf_reached(self, columns: Columns) -> np.ndarray:
         """The node at which each row ends."""
         return self.leaves_reached(columns, {})[0]

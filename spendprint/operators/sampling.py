@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from spendprint.cluster import materialise
 from spendprint.columns import BUSINESS, CARD, CONSUMER, FOLD, TARGET
+from spendprint.operators.joins import join_on
 from spendprint.operators.ordering import with_position, with_running_totals
 
+# A sample up to this size is the top of every partition, merged on one task.
+_MOST_CARDS_ON_ONE_TASK = 100_000
+
 
 def seeded_order(seed: int) -> list[Column]:
     """A pseudo-random order of cards that any engine can reproduce: by the MD5 of ``seed:card``."""
@@ -20,15 +24,33 @@ def sample_cards(cards: DataFrame, size: int, seed: int = 42) -> DataFrame:
 
     A smaller sample is therefore the start of a larger one.
     """
-    order = seeded_order(seed)
-    chosen = cards.where(F.col(CARD).isNotNull()).orderBy(*order).limit(size)
-    return chosen.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    order, numbered = seeded_order(seed), cards.where(F.col(CARD).isNotNull())
+    if size <= _MOST_CARDS_ON_ONE_TASK:
+        return numbered.orderBy(*order).limit(size).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    chosen = with_position(numbered, [], order).where(F.col("position") <= size)
+    return chosen.select(*cards.columns, F.col("position").cast("int").alias("place"))
 
 
 def with_stratified_folds(cards: DataFrame, folds: int = 5) -> DataFrame:
     """Deal the cards of each class out in turn, so that its folds differ in size by one at most."""
     dealt = with_position(cards, [TARGET], [CARD])
-    return dealt.select(*cards.columns, ((F.col("position") - 1) % folds).cast("int").alias(FOLD))
+    return dealt.select(*cards.columns, _fold_in_turn(folds))
+
+
+def with_grouped_folds(rows: DataFrame, folds: int = 5) -> DataFrame:
+    """Give all rows of a card one fold. With one row per card these are :func:`with_stratified_folds`.
+
+    A card counts to the class of most of its rows, and each class deals its cards out in order of size.
+    Only one short row per card is ordered; the other columns are shuffled once, to meet their fold.
+    """
+    business, consumer = (F.count_if(F.col(TARGET) == target) for target in (BUSINESS, CONSUMER))
+    cards = rows.groupBy(CARD).agg(
+        (business >= consumer).alias("is_business"),
+        F.greatest(business, consumer).alias("majority"),
+        F.least(business, consumer).alias("minority"),
+    )
+    dealt = with_position(cards, ["is_business"], ["majority", "minority", CARD])
+    return join_on(rows, dealt.select(CARD, _fold_in_turn(folds)), [CARD])
 
 
 def with_holdout(cards: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -70,6 +92,10 @@ def payment_balanced_folds(payments: DataFrame, folds: int = 5) -> DataFrame:
     return lined_up.select(*cards.columns, fold.cast("int").alias(FOLD))
 
 
+def _fold_in_turn(folds: int) -> Column:
+    return ((F.col("position") - 1) % folds).cast("int").alias(FOLD)
+
+
 def _stretch_ends(opening_sizes: list[int], class_size: int) -> list[float]:
     """Where each fold's stretch of the line ends, in payments counted from the start of the class."""
     sizes = sorted(opening_sizes, reverse=True)

@@ -1,11 +1,9 @@
 """Jobs that apply, compare and explain the saved models on the stored profile table."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendprint.cluster import new_folder, use_all_cores
+from spendprint.cluster import output_folder, use_all_cores
 from spendprint.columns import CARD
 from spendprint.learning import explanation, inspection
 from spendprint.learning.early_stopping import auc_by_round, stopping_trace
@@ -13,7 +11,7 @@ from spendprint.learning.scoring import score_cards
 from spendprint.learning.trees import TreeModel
 from spendprint.operators.quantiles import quantile_cuts
 from spendprint.sources import files
-from spendprint.sources.models import load_model, node_table, save_model
+from spendprint.sources.models import imported_catalog
 from spendprint.sources.warehouse import Warehouse
 
 
@@ -25,14 +23,22 @@ def card_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_and_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every model of the catalog as an artifact of its own, and return the nodes loaded back."""
-    folder = output_dir or new_folder(spark, "models")
-    tables = []
-    for model_id, model in Warehouse(spark, data_dir).models().all().items():
-        path = files.join(folder, f"model-{model_id}")
-        save_model(spark, model, path)
-        nodes = node_table(spark, load_model(spark, path)).drop("gain", "features")
-        tables.append(nodes.select(F.lit(model_id).cast("bigint").alias("model_id"), "*"))
-    return reduce(DataFrame.unionByName, tables)
+    nodes = Warehouse(spark, data_dir).models().export(output_dir or output_folder(spark, "models"))
+    return nodes.select("model_id", *nodes.drop("model_id", "gain", "features").columns)
+
+
+def outside_model_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save another trainer's models as artifacts, and try them on the stored cards.
+
+    Returns every node with the number of cards that reach it and their mean score under the whole model.
+    """
+    warehouse, folder = Warehouse(spark, data_dir), output_dir or output_folder(spark, "imported-models")
+    catalog = imported_catalog(warehouse.table("outside_models"), warehouse.table("outside_trees"))
+    traffic = inspection.node_traffic(warehouse.profiles(), catalog.all())
+    key = ["model_id", "round_no", "node_id"]
+    fields = ["feature", "threshold", "left_id", "right_id", "leaf_value", "cover", "base_margin"]
+    tried = catalog.export(folder).join(traffic, key, "left")
+    return tried.select(*key, *fields, F.zeroifnull("cards").alias("cards"), "mean_score")
 
 
 def model_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +87,15 @@ def attribution_by_value(spark: SparkSession, data_dir: str, output_dir: str | N
     cards, model = _cards_and_current_model(spark, data_dir)
     explained = explanation.attributions(cards, model, kept=[])
     deciles = quantile_cuts(Warehouse(spark, data_dir).profiles(), model.features, 10)
-    path = files.join(output_dir or new_folder(spark, "attributions"), "by_value")
+    path = files.join(output_dir or output_folder(spark, "attributions"), "by_value")
     return files.replace_table(explanation.attribution_spread(explained, deciles), path)
 
 
+def feature_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of features that the current model uses jointly, which single attributions hide."""
+    return explanation.interaction_summary(*_cards_and_current_model(spark, data_dir))
+
+
 def flagged_card_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three main reasons why each flagged consumer card looks like a business card."""
     return explanation.reasons_for_flags(*_cards_and_current_model(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from spendprint.columns import LEAKY_FEATURES
+from spendprint.columns import CARD, LEAKY_FEATURES, TARGET
 
 DEEPEST_TREE = 12
 
@@ -19,12 +19,7 @@ class PaymentRules:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Hyperparameters of one boosted-tree classifier with logistic loss.
-
-    ``trees_in_flight`` is how many trees may be under construction at once. With as many as a
-    tree has levels, every pass over the data finishes a tree; with 1, a tree is only started when
-    the one before it is finished, which takes one pass per level.
-    """
+    """Hyperparameters of one boosted-tree classifier with logistic loss."""
 
     rounds: int = 500
     learning_rate: float = 0.03
@@ -35,7 +30,6 @@ class BoostingSettings:
     feature_fraction: float = 0.8
     min_leaf_rows: int = 20
     seed: int = 42
-    trees_in_flight: int = 5
 
     def __post_init__(self) -> None:
         demands = {
@@ -46,7 +40,6 @@ class BoostingSettings:
             "l1 and l2 must not be negative": self.l1 >= 0 and self.l2 >= 0,
             "feature_fraction must be above 0 and at most 1": 0 < self.feature_fraction <= 1,
             "min_leaf_rows must be at least 1": self.min_leaf_rows >= 1,
-            "trees_in_flight must be at least 1": self.trees_in_flight >= 1,
         }
         broken = [demand for demand, met in demands.items() if not met]
         if broken:
@@ -55,30 +48,29 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class Binning:
-    """Where trees may split: at the quantiles that cut each feature into ``max_bins`` bins.
-
-    One pass examines ``cuts_per_pass`` evenly spaced cuts of a feature, and successive passes
-    rotate through all of them. That keeps the histograms small while the model as a whole retains
-    the full resolution. Set it to ``max_bins`` to examine every cut every time.
-    """
+    """Where trees may split: at the quantiles that cut each feature into ``max_bins`` bins."""
 
     max_bins: int = 255
-    cuts_per_pass: int = 32
 
     def __post_init__(self) -> None:
-        if self.max_bins < 2 or self.cuts_per_pass < 1:
-            raise ValueError("max_bins must be at least 2, and cuts_per_pass at least 1")
+        if self.max_bins < 2:
+            raise ValueError("max_bins must be at least 2")
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How the classifier is cross-validated and which features it must not see."""
+    """How the classifier is cross-validated and which features it must not see.
+
+    ``label`` names the column to predict. Rows that agree in the column ``group`` share their fold.
+    """
 
     boosting: BoostingSettings = BoostingSettings()
     binning: Binning = Binning()
     folds: int = 5
     patience: int = 50
     excluded: tuple[str, ...] = LEAKY_FEATURES
+    label: str = TARGET
+    group: str = CARD
 
     def __post_init__(self) -> None:
         if self.folds < 2 or self.patience < 1:

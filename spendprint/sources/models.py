@@ -1,18 +1,22 @@
 """Stored models: a catalog of earlier ones, and the self-contained artifact that training writes."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendprint.errors import MissingInputError
 from spendprint.learning.trees import LEAF, Tree, TreeModel
+from spendprint.settings import DEEPEST_TREE
 from spendprint.sources import files
+from spendprint.sources.batch_tables import BatchLog
 
 # Models are sent to every executor, so loading refuses more nodes than fit in about 50 MB.
 MAX_NODES = 1_000_000
@@ -56,6 +60,23 @@ class ModelCatalog:
         """One row per node of every model."""
         return self.trees.select("model_id", "round_no", F.inline("nodes"))
 
+    def export(self, folder: str) -> DataFrame:
+        """Write every model to its :func:`artifact_path` in place of an earlier one, and return the stored nodes.
+
+        The executors write all artifacts in one job. Those of other models in the folder are left alone.
+        """
+        node = F.col("node_id")
+        nodes = self.trees.select("model_id", "round_no", _node_ids_by_depth().alias("levels"), "nodes")
+        placed = nodes.select("*", F.inline("nodes")).join(self.models.select("model_id", *_HEADER), "model_id")
+        artifacts = placed.withColumns(
+            {
+                "depth": F.array_position(F.transform("levels", lambda ids: F.array_contains(ids, node)), True) - 1,
+                "feature_index": F.array_position("features", F.col("feature")) - 1,
+            }
+        ).to(StructType.fromDDL(f"model_id bigint, {_ARTIFACT_SCHEMA}"))
+        artifacts.write.option("partitionOverwriteMode", "dynamic").parquet(str(folder), "overwrite", "model_id")
+        return read_node_tables(self.models.sparkSession, folder, list(self.feature_lists()))
+
     def _headers(self) -> list[Row]:
         headers = self.models.orderBy("model_id").take(MAX_MODELS + 1)
         if len(headers) > MAX_MODELS:
@@ -67,6 +88,60 @@ class ModelCatalog:
         return model_from_nodes(nodes, *(header[name] for name in _HEADER))
 
 
+class ModelInUse:
+    """The model that scoring should use. Every change is a new version that counts only once it is complete."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._versions = BatchLog(spark, folder, StructType.fromDDL(f"{_ARTIFACT_SCHEMA}, reasons string"))
+
+    def exists(self) -> bool:
+        """Whether any model has been put into use."""
+        return bool(self._versions.batches())
+
+    def replace(self, model: TreeModel, reasons: Mapping[str, object] | None = None) -> None:
+        """Put a model into use, and record the figures that decided it."""
+        nodes = node_table(self._spark, model).withColumn("reasons", F.lit(json.dumps(reasons or {})))
+        self._versions.append(len(self._versions.batches()), nodes.coalesce(1))
+
+    def load(self) -> tuple[TreeModel, dict[str, object]]:
+        """The model in use, and the reasons recorded with it."""
+        nodes = self._versions.read(self._versions.batches()[-1:])
+        header = nodes.select("reasons", *_HEADER).first()
+        if header is None:
+            raise MissingInputError("No model has been put into use")
+        return model_from_nodes(nodes, *header[1:]), json.loads(header.reasons)
+
+
+def imported_catalog(models: DataFrame, trees: DataFrame) -> ModelCatalog:
+    """A catalog of another trainer's models, whose weighted predictions add up to half the log-odds.
+
+    Its trees count from ``tree_index`` 0, list their nodes in any order and name features by position.
+    """
+
+    def converted(node: Column) -> Column:
+        is_split = node.left_child != LEAF
+        return F.struct(
+            node.id.alias("node_id"),
+            F.get("features", node.feature_index).alias("feature"),
+            node.threshold.alias("threshold"),
+            F.when(is_split, node.left_child).alias("left_id"),
+            F.when(is_split, node.right_child).alias("right_id"),
+            F.when(~is_split, 2 * F.col("weight") * node.prediction).alias("leaf_value"),
+            node.row_count.alias("cover"),
+            F.lit(None).cast("double").alias("gain"),
+        )
+
+    nodes = F.sort_array(F.transform("nodes", converted)).alias("nodes")
+    own_trees = trees.join(models, "model_id").select("model_id", (F.col("tree_index") + 1).alias("round_no"), nodes)
+    return ModelCatalog(models.withColumn("base_margin", F.lit(0.0)), own_trees)
+
+
+def artifact_path(folder: str, model_id: int) -> str:
+    """Where :meth:`ModelCatalog.export` puts a model, for :func:`load_model`."""
+    return files.join(folder, f"model_id={model_id}")
+
+
 def save_model(spark: SparkSession, model: TreeModel, path: str) -> None:
     """Store the model's :func:`node_table` in place of any earlier artifact.
 
@@ -90,6 +165,16 @@ def read_node_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_ARTIFACT_SCHEMA).parquet(str(path))
 
 
+def read_node_tables(spark: SparkSession, folder: str, model_ids: Sequence[int]) -> DataFrame:
+    """Some exported artifacts as one table with ``model_id``. A missing one is an error, and so is naming none."""
+    if not model_ids:
+        raise MissingInputError("The model catalog holds no model")
+    paths = [artifact_path(folder, model_id) for model_id in model_ids]
+    for path in paths:
+        files.require_stored(spark, path, "saved model")
+    return spark.read.schema(f"{_ARTIFACT_SCHEMA}, model_id bigint").option("basePath", str(folder)).parquet(*paths)
+
+
 def node_table(spark: SparkSession, model: TreeModel) -> DataFrame:
     """One row per node, with the model's own fields on every row. Fields that do not apply are null."""
 
@@ -160,6 +245,17 @@ def _require_loadable(nodes: DataFrame) -> None:
         raise ValueError(f"{size} tree nodes are more than the {MAX_NODES} that can be loaded at once")
 
 
+def _node_ids_by_depth() -> Column:
+    """For a tree's ``nodes``: an array that holds the ids of each level."""
+
+    def with_next_level(levels: Column, _: Column) -> Column:
+        parents = F.transform(F.element_at(levels, -1), lambda node_id: F.col("nodes")[node_id])
+        return F.array_append(levels, F.array_compact(F.concat(parents.left_id, parents.right_id)))
+
+    root_level = F.array(F.array(F.lit(0))).cast("array<array<int>>")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(DEEPEST_TREE)), root_level, with_next_level)
+
+
 def _depths(tree: Tree) -> list[int]:
     depths = [0] * len(tree)
     for path in tree.paths():

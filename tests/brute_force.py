@@ -91,6 +91,21 @@ def shapley(trees: Sequence, card: Mapping[str, float]) -> dict[str, float]:
     }
 
 
+def interaction(trees: Sequence, card: Mapping[str, float], pair: tuple[str, str]) -> float:
+    """Half the joint effect of two features, from the worth of every subset of the others with and without them."""
+
+    def worth(*subset: str) -> float:
+        return sum(expected_output(nodes, {name: card[name] for name in subset}) for nodes in trees)
+
+    rest = [name for name in card if name not in pair]
+    return sum(
+        (worth(*others, *pair) - worth(*others, pair[0]) - worth(*others, pair[1]) + worth(*others))
+        / (2 * (len(rest) + 1) * math.comb(len(rest), size))
+        for size in range(len(rest) + 1)
+        for others in combinations(rest, size)
+    )
+
+
 def cards_at_nodes(nodes: Sequence[dict], cards: pd.DataFrame) -> dict[int, np.ndarray]:
     """For every node, which of the cards reach it."""
     reached, waiting = {0: np.ones(len(cards), bool)}, [0]

@@ -1,5 +1,4 @@
 import math
-from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from spendprint.errors import SingleClassError
 from spendprint.learning import training_rows
 from spendprint.learning.boosting import Booster, Fit, fit_model, fit_models
+from spendprint.learning.histograms import ROWS, Block
 from spendprint.learning.trees import LEAF
 from spendprint.operators.quantiles import distinct_cuts
 from spendprint.plans import fitting
@@ -21,8 +21,6 @@ from tests import brute_force, samples
 from tests.comparison import assert_same_rows
 from tests.samples import INPUTS
 
-EVERY_CUT = Binning(cuts_per_pass=255)
-
 
 @pytest.fixture(scope="module")
 def cards(odd_dir) -> pd.DataFrame:
@@ -83,25 +81,54 @@ def test_a_regularised_stump_worked_by_hand(spark):
     assert stump.value == pytest.approx([0, -0.04 / 3, 0.04 / 3])
 
 
-def test_the_final_fit_obeys_the_equations_and_beats_every_single_input(spark, medium_dir, tmp_path):
-    settings = BoostingSettings(rounds=60)
-    nodes = fitting.regularised_trees_fit(spark, medium_dir, tmp_path, settings).toPandas()
-    cards = samples.read(medium_dir, "archived_profiles")
-    margins = assert_obeys_the_boosting_equations(nodes, cards, settings)
-    assert sorted(set(nodes.round_no)) == list(range(1, 61))
-    assert brute_force.auc(cards.target, margins) > brute_force.best_single_auc(cards, INPUTS)
+def best_gains(goes_left: np.ndarray, targets: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """Per feature, the most that any cut gains by default. ``goes_left`` is features by cuts by cards."""
+    scores = brute_force.sigmoid(margins)
+    derivatives = np.column_stack([scores - targets, scores * (1 - scores), np.ones(len(scores))])
+    left, whole = goes_left @ derivatives, derivatives.sum(axis=0)
+
+    def worth(sums: np.ndarray) -> np.ndarray:
+        return np.maximum(abs(sums[..., 0]) - 10, 0) ** 2 / (sums[..., 1] + 10)
+
+    large_enough = np.minimum(left, whole - left)[..., 2] >= 20
+    return ((worth(left) + worth(whole - left) - worth(whole)) * large_enough).max(axis=1)
+
+
+def test_by_default_every_split_is_the_best_of_all_cuts_and_a_fit_ends_only_when_none_gains(spark, odd_dir, cards):
+    nodes = fitting.regularised_trees_fit(spark, odd_dir).toPandas()
+    final_margins = assert_obeys_the_boosting_equations(nodes, cards, BoostingSettings())
+    assert brute_force.auc(cards.target, final_margins) > brute_force.best_single_auc(cards, INPUTS)
+
+    cuts = np.array([brute_force.quantile_cuts(cards[name], 255) for name in INPUTS])
+    goes_left = cards[INPUTS].to_numpy().T[:, None] <= cuts[..., None]
+    targets, margins, random = cards.target.to_numpy(), starting_margins(cards), np.random.default_rng(42)
+    for _, rows in nodes.sort_values(["round_no", "node_id"]).groupby("round_no"):
+        tree, at_root, depths = rows.to_dict("records"), best_gains(goes_left, targets, margins), {0: 0}
+        while at_root[drawn := random.permutation(16) < 13].max() <= 1e-12:
+            assert at_root.max() > 1e-12
+        reached = brute_force.cards_at_nodes(tree, cards)
+        for at, node in enumerate(tree):
+            own = reached[at]
+            best = best_gains(goes_left[drawn][..., own], targets[own], margins[own]).max()
+            if node["feature"] is not None:
+                assert drawn[INPUTS.index(node["feature"])] and node["gain"] == pytest.approx(best, abs=1e-11)
+                depths[node["left_id"]] = depths[node["right_id"]] = depths[at] + 1
+            else:
+                assert best < 1e-11 or depths[at] == 5
+        margins += sum(reached[at] * node["leaf_value"] for at, node in enumerate(tree) if node["feature"] is None)
+    assert 100 < nodes.round_no.max() < 500 and best_gains(goes_left, targets, margins).max() <= 1e-12
 
 
-def test_caps_hold_and_overtaken_splits_are_removed_at_a_high_rate(spark, odd, cards):
+def test_caps_hold_at_a_high_rate(spark, odd, cards):
     settings = BoostingSettings(rounds=25, learning_rate=0.8, max_leaves=6, max_depth=4, l1=1, l2=0, min_leaf_rows=5)
     nodes = node_table(spark, fit_model(odd.profiles(), INPUTS, settings)).toPandas()
     assert_obeys_the_boosting_equations(nodes, cards, settings)
     assert (nodes.depth.max(), nodes.groupby("round_no").leaf_value.count().max()) == (4, 6)
 
 
-def test_without_overlap_every_split_is_the_greedy_one(spark, odd, cards):
-    settings = BoostingSettings(rounds=3, max_depth=3, l1=1, l2=1, feature_fraction=1, trees_in_flight=1)
-    nodes = node_table(spark, fit_model(odd.profiles(), INPUTS, settings, Binning(20, 20))).toPandas()
+def test_with_all_features_every_split_is_the_greedy_one(spark, odd, cards):
+    settings = BoostingSettings(rounds=3, max_depth=3, l1=1, l2=1, feature_fraction=1)
+    nodes = node_table(spark, fit_model(odd.profiles(), INPUTS, settings, Binning(20))).toPandas()
     cuts = {name: sorted(set(brute_force.quantile_cuts(cards[name], 20))) for name in INPUTS}
     margins = starting_margins(cards)
     for _, rows in nodes.sort_values(["round_no", "node_id"]).groupby("round_no"):
@@ -114,17 +141,6 @@ def test_without_overlap_every_split_is_the_greedy_one(spark, odd, cards):
         margins += sum(reached[at] * node["leaf_value"] for at, node in enumerate(tree) if node["feature"] is None)
 
 
-def test_overlap_and_rotating_cuts_cost_no_accuracy(spark, odd):
-    unseen = samples.profiles(3000, seed=9).to_pandas()
-    settings = BoostingSettings(rounds=30, learning_rate=0.1, l1=1)
-
-    def unseen_auc(settings, binning):
-        model = fit_model(odd.profiles(), INPUTS, settings, binning)
-        return brute_force.auc(unseen.target, model.margins([unseen[name].to_numpy() for name in INPUTS]))
-
-    assert unseen_auc(settings, Binning()) > unseen_auc(replace(settings, trees_in_flight=1), EVERY_CUT) - 0.01
-
-
 def test_stumps_equal_an_exhaustive_search(spark, small_dir):
     cards = samples.read(small_dir, "archived_profiles")
     cuts = {name: sorted(set(brute_force.quantile_cuts(cards[name], 255))) for name in INPUTS}
@@ -172,7 +188,7 @@ def test_a_fit_survives_losing_its_cached_blocks_and_leaves_nothing_behind(spark
     cuts = distinct_cuts(odd.profiles(), INPUTS, 255)
     checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
     before = set(checkpoints.iterdir())
-    with Booster(odd.profiles(), [fit], cuts, Binning().cuts_per_pass) as booster:
+    with Booster(odd.profiles(), [fit], cuts) as booster:
         booster.grow(17)
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
@@ -199,19 +215,30 @@ def test_a_failure_in_one_team_ends_all_fits(spark, odd, monkeypatch):
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
-def test_passes_are_not_wasted_when_a_single_cut_gains(spark, monkeypatch):
-    # Only the cut between the classes has a gradient sum, 50, that exceeds the penalty.
-    cards = spark.range(200).selectExpr("string(id) AS card_number", "int(id >= 100) AS target", "id AS x")
-    measure, passes = training_rows.TrainingRows.measure, []
+def test_a_tree_takes_one_pass_per_level_and_counts_only_the_smaller_siblings(odd, monkeypatch):
+    measure, counted = training_rows.TrainingRows.measure, []
 
-    def counting(*arguments):
-        passes.append(1)
-        return measure(*arguments)
+    def counting(rows, probes):
+        sums = measure(rows, probes)
+        counted.append(sums[0][ROWS, :, 0].sum())
+        return sums
 
     monkeypatch.setattr(training_rows.TrainingRows, "measure", counting)
-    model = fit_model(cards, ["x"], BoostingSettings(rounds=20, l1=49.9))
-    assert [tree.threshold[0] for tree in model.trees] == [99] * 20
-    assert len(passes) < 35
+    model = fit_model(odd.profiles(), INPUTS, BoostingSettings(rounds=4, max_depth=3, l1=0))
+    assert [tree.depth() for tree in model.trees] == [3] * 4
+    assert counted[::3] == [600] * 4 and len(counted) == 12 and max(counted[1::3] + counted[2::3]) <= 300
+
+
+def test_the_bins_are_stored_once_and_then_only_the_margins(odd, monkeypatch):
+    cached, stored = training_rows._cached, []
+
+    def recording(blocks):
+        stored.append(type(blocks.first()))
+        return cached(blocks)
+
+    monkeypatch.setattr(training_rows, "_cached", recording)
+    fit_model(odd.profiles(), INPUTS, BoostingSettings(rounds=20, max_depth=1))
+    assert stored == [Block, dict, dict, dict, dict]
 
 
 def test_when_no_split_gains_the_model_predicts_the_prior(odd, cards):
@@ -224,7 +251,7 @@ def test_missing_values_go_right_in_training_as_in_scoring(spark):
     values = [*range(100), *[None] * 50, *[math.nan] * 50]
     rows = [(str(at), int(at >= 100), None if x is None else float(x)) for at, x in enumerate(values)]
     cards = spark.createDataFrame(rows, "card_number string, target int, x double")
-    model = fit_model(cards, ["x"], BoostingSettings(rounds=1), EVERY_CUT)
+    model = fit_model(cards, ["x"], BoostingSettings(rounds=1))
     low, missing = model.margins([np.array([99, np.nan])])
     assert model.trees[0].cover == [200, 100, 100] and low < 0 < missing
 
