@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spendprint.cluster import materialise
 from spendprint.columns import require_columns
-from spendprint.llm.documents import DOC_ID, ROW_KEY, TEXT, row_key, text_or_empty, texts_of
+from spendprint.llm.documents import DOC_ID, ROW_KEY, TEXT, keyed_rows, row_key, text_or_empty, texts_of
 from spendprint.operators.joins import lookup
 
 WINDOW_WORDS = 10
@@ -67,8 +67,7 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words:
 
 def _with_hit_words(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     _, hits = _search(docs, benchmark, window_words, HASH_SET_BYTES)
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias(ROW_KEY))
-    return lookup(rows, materialise(hits.select(ROW_KEY, "hit_words")), [ROW_KEY])
+    return lookup(keyed_rows(docs), materialise(hits.select(ROW_KEY, "hit_words")), [ROW_KEY])
 
 
 def _search(

@@ -38,18 +38,22 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``(row, row_key)``. Inside the struct ``row``, no column can clash with those that an operator adds."""
+    return docs.select(F.struct("*").alias("row"), row_key().alias(ROW_KEY))
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has one row per row key. They replace columns of the same name."""
-    own = docs.drop(*(name for name in findings.columns if name != ROW_KEY))
-    return own.join(findings, row_key() == findings[ROW_KEY], "left").drop(findings[ROW_KEY])
+    added = findings.drop(ROW_KEY).columns
+    return keyed_rows(docs.drop(*added)).join(findings, ROW_KEY, "left").select("row.*", *added)
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each row key in ``keys``: of several, that whose other columns sort first as JSON."""
     row = F.col("row")
     other_columns = F.to_json(row.dropFields(TEXT))
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias(ROW_KEY))
-    distinct = rows.groupBy(ROW_KEY).agg(F.min_by(row, other_columns).alias("row"))
+    distinct = keyed_rows(docs).groupBy(ROW_KEY).agg(F.min_by(row, other_columns).alias("row"))
     return distinct.join(keys.select(ROW_KEY), ROW_KEY, "left_semi").select("row.*")
 
 
