@@ -21,30 +21,48 @@ from spendprint.llm.piece_vocabulary import SPACE, Vocabulary
 from spendprint.llm.text_arrays import Ragged, bounds_of, run_bounds
 
 
-class Segmentation(NamedTuple):
-    """Piece ids that spell a text, and the sum of their scores."""
+class Edit(NamedTuple):
+    """Other ``ids`` for the pieces from ``start`` up to ``end`` of a best segmentation."""
+
+    start: int
+    end: int
+    ids: list[int]
+
+
+class Alternative(NamedTuple):
+    """A segmentation as its score and, in order, the words in which it departs from the best one."""
 
     score: float
-    ids: np.ndarray
+    edits: list[Edit]
+
 
+class Segmentations(NamedTuple):
+    """Per text: the piece ids that spell it best, the sum of their scores, and the next best in order."""
 
-def best_segmentations(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> Iterator[list[Segmentation]]:
-    """For every text, its ``n_best`` segmentations, or all if it has fewer; the best comes first."""
+    ids: Ragged
+    scores: np.ndarray
+    alternatives: list[list[Alternative]]
+
+
+def best_segmentations(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> Segmentations:
+    """The ``n_best`` segmentations of every text, or all that it has if they are fewer."""
     distinct_words, words = _words(texts)
     lattice = _Lattice(distinct_words, vocabulary)
     best = lattice.best_ids.take(words.values)
-    scores = Ragged(lattice.best_scores[words.values], words.bounds).sums().tolist()
+    scores = Ragged(lattice.best_scores[words.values], words.bounds).sums()
     detours = lattice.cheapest_detours[words.values]
 
-    for score, (first, last) in zip(scores, pairwise(words.bounds.tolist())):
-        open_places = sorted((first + np.argsort(detours[first:last], kind="stable")[: n_best - 1]).tolist())
-        fixed_runs = zip([first, *(place + 1 for place in open_places)], [*open_places, last])
-        fixed = [best.values[best.bounds[start] : best.bounds[end]] for start, end in fixed_runs]
-        found = []
-        for loss, chosen in islice(lattice.paths(words.values[open_places].tolist()), n_best):
-            alternating = [fixed[0], *(part for pair in zip(chosen, fixed[1:]) for part in pair)]
-            found.append(Segmentation(score - loss, np.concatenate(alternating, dtype=np.int32)))
-        yield found
+    def alternatives(score: float, first: int, last: int) -> list[Alternative]:
+        places = first + np.sort(np.argsort(detours[first:last], kind="stable")[: n_best - 1])
+        spans = (best.bounds[places[:, None] + [0, 1]] - best.bounds[first]).tolist()
+        (_, usual), *others = islice(lattice.paths(words.values[places].tolist()), n_best)
+        return [
+            Alternative(score - loss, [Edit(*span, ids) for span, ids, old in zip(spans, chosen, usual) if ids != old])
+            for loss, chosen in others
+        ]
+
+    by_text = map(alternatives, scores.tolist(), words.bounds[:-1], words.bounds[1:])
+    return Segmentations(Ragged(best.values, best.bounds[words.bounds]), scores, list(by_text))
 
 
 def _words(texts: pa.Array) -> tuple[Ragged, Ragged]:
@@ -105,7 +123,8 @@ class _Lattice:
                 place -= 1
                 node = self._last_nodes[words[place]]
             edges = slice(self._edge_bounds[node], self._edge_bounds[node + 1])
-            for lost, start, piece in zip(*(column[edges].tolist() for column in (self._losses, self._starts, self._ids))):
+            arrivals = (column[edges].tolist() for column in (self._losses, self._starts, self._ids))
+            for lost, start, piece in zip(*arrivals):
                 heapq.heappush(queue, (loss + lost, next(age), place, start, (place, piece, tail)))
 
     def _best_path_nodes(self, best_edges: np.ndarray) -> np.ndarray:
@@ -124,9 +143,9 @@ def _forward_scores(
     forward = np.full(nodes, -np.inf)
     forward[0] = 0
     by_depth = np.argsort(depths, kind="stable")
-    for first, last in pairwise(run_bounds(depths[by_depth]).tolist()):
-        edges = by_depth[first:last]
-        np.maximum.at(forward, ends[edges], forward[starts[edges]] + scores[edges])
+    starts, ends, scores, depths = (column.take(by_depth) for column in (starts, ends, scores, depths))
+    for first, last in pairwise(run_bounds(depths).tolist()):
+        np.maximum.at(forward, ends[first:last], forward.take(starts[first:last]) + scores[first:last])
     return forward
 
 

@@ -10,24 +10,32 @@ import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendprint.cluster import ship_package
 from spendprint.llm.documents import DOC_ID, TEXT, texts_of
-from spendprint.llm.piece_lattice import Segmentation, best_segmentations
+from spendprint.llm.piece_lattice import best_segmentations
 from spendprint.llm.piece_vocabulary import Vocabulary
 from spendprint.llm.text_arrays import Ragged, bounded_batches, bounds_of
 
 N_BEST = 3
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_ENCODED = (
-    f"{DOC_ID} long, n_pieces long, ids array<int>, score double, "
-    "alternatives array<struct<score double, ids array<int>>>, round_trip boolean"
+_IDS = pa.list_(pa.int32())
+_EDITS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "ids": _IDS}))
+_ENCODED = pa.schema(
+    {
+        DOC_ID: pa.int64(),
+        "n_pieces": pa.int64(),
+        "ids": _IDS,
+        "score": pa.float64(),
+        "alternatives": pa.list_(pa.struct({"score": pa.float64(), "edits": _EDITS})),
+        "round_trip": pa.bool_(),
+    }
 )
 
 
@@ -42,9 +50,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST) -> Dat
     """``(doc_id, n_pieces, ids, score, alternatives, round_trip)`` for every row; other columns are ignored.
 
     ``ids`` is the best segmentation of the whole text, and ``alternatives`` are the next best, up to
-    ``n_best`` in all. Equal scores prefer the longer last piece. ``round_trip`` says that decoding
-    ``ids`` gave the text back. A null or empty text has no pieces, score 0 and no alternatives.
-    Rows are encoded one by one, so ids may be null or repeated.
+    ``n_best`` in all. They differ from it in a few words, so each is stored as its ``score`` and
+    ``edits``, which :func:`edited` applies. ``round_trip`` says that decoding ``ids`` gave the text back.
+
+    Equal scores prefer the longer last piece. A null or empty text has no pieces, score 0 and no
+    alternatives. Rows are encoded one by one, so ids may be null or repeated, and no rows give none.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
@@ -55,7 +65,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST) -> Dat
         for batch in bounded_batches(batches):
             yield _encoded_batch(batch, shared.value, n_best)
 
-    return texts_of(docs).mapInArrow(encoded, _ENCODED)
+    return texts_of(docs).mapInArrow(encoded, from_arrow_schema(_ENCODED))
+
+
+def edited(ids: Column, edits: Column) -> Column:
+    """All the ids of an alternative, from the best ``ids`` and its ``edits``."""
+
+    def applied(current: Column, edit: Column) -> Column:
+        return F.concat(F.slice(current, 1, edit.start), edit.ids, F.slice(current, edit.end + 1, F.size(current)))
+
+    return F.aggregate(F.reverse(edits), ids, applied)
 
 
 def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -75,23 +94,6 @@ def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> C
 
 
 def _encoded_batch(batch: pa.RecordBatch, vocabulary: Vocabulary, n_best: int) -> pa.RecordBatch:
-    ranked = list(best_segmentations(batch[TEXT], vocabulary, n_best))
-    scores, ids = _as_columns([found[0] for found in ranked])
-    other_scores, other_ids = _as_columns([other for found in ranked for other in found[1:]])
-    others = pa.StructArray.from_arrays([other_scores, other_ids.to_lists()], Segmentation._fields)
-    return pa.record_batch(
-        {
-            DOC_ID: batch[DOC_ID],
-            "n_pieces": ids.sizes,
-            "ids": ids.to_lists(),
-            "score": scores,
-            "alternatives": Ragged(others, bounds_of([len(found) - 1 for found in ranked])).to_lists(),
-            "round_trip": pc.equal(vocabulary.decode(ids), batch[TEXT].cast(pa.large_binary())),
-        }
-    )
-
-
-def _as_columns(segmentations: list[Segmentation]) -> tuple[np.ndarray, Ragged]:
-    ids = np.concatenate([np.empty(0, np.int32), *(found.ids for found in segmentations)])
-    scores = np.array([found.score for found in segmentations], float)
-    return scores, Ragged(ids, bounds_of([len(found.ids) for found in segmentations]))
+    ids, scores, alternatives = best_segmentations(batch[TEXT], vocabulary, n_best)
+    round_trip = pc.equal(vocabulary.decode(ids), batch[TEXT].cast(pa.large_binary()))
+    return pa.record_batch([batch[DOC_ID], ids.sizes, ids.to_lists(), scores, alternatives, round_trip], _ENCODED)

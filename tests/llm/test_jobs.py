@@ -24,7 +24,8 @@ REPORTS = {
     jobs.exact_duplicate_groups: "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, text_sha256 string",
     jobs.piece_encodings: (
         "doc_id bigint, n_pieces bigint, ids array<int>, score double, "
-        "alternatives array<struct<score:double,ids:array<int>>>, round_trip boolean"
+        "alternatives array<struct<score:double,edits:array<struct<start:int,end:int,ids:array<int>>>>>, "
+        "round_trip boolean"
     ),
     jobs.quality_selection: "doc_id bigint, log_weight double, draw double, rank bigint, kept boolean",
     jobs.personal_data_spans: (
@@ -54,7 +55,8 @@ def dirty_dir(small_dir, tmp_path_factory) -> str:
     """The small tables with repeated rows, and then rows with a null in each column in turn."""
 
     def dirtied(rows: pa.Table) -> pa.Table:
-        blanked = [rows.slice(3 * at, 3).set_column(at, field, pa.nulls(3, field.type)) for at, field in enumerate(rows.schema)]
+        fields = enumerate(rows.schema)
+        blanked = [rows.slice(3 * at, 3).set_column(at, field, pa.nulls(3, field.type)) for at, field in fields]
         return pa.concat_tables([rows, rows.slice(10, 10), *blanked])
 
     return changed_copy(small_dir, tmp_path_factory.mktemp("dirty"), dirtied)
@@ -85,7 +87,7 @@ def test_near_duplicate_groups_equal_brute_force(spark, medium_dir):
 
 def test_repeated_passage_cuts_equal_brute_force(spark, dirty_dir):
     cuts = brute_force.repeated_passages(stored(dirty_dir, "documents", "doc_id", "text"), 50)
-    expected = [(at, size, size - len(kept), len(starts), sha256(kept).hexdigest()) for at, size, starts, _, kept in cuts]
+    expected = [(at, size, size - len(kept), len(ends), sha256(kept).hexdigest()) for at, size, _, ends, kept in cuts]
     assert_same_rows(jobs.repeated_passage_cuts(spark, dirty_dir), expected)
 
 
@@ -132,7 +134,8 @@ def test_every_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, dirt
     dropped = {at for at, _ in set(stored(dirty_dir, "documents", "doc_id", "text")) - set(calm)}
     assert len(dropped & {at for at, toxic in labels if toxic == 1}) >= 8
     assert len(dropped & {at for at, toxic in labels if toxic == 0}) <= 2
-    assert sorted(brute_force.folded(text) for _, text in unique) == sorted({brute_force.folded(text) for _, text in calm})
+    texts_before, texts_after = ([brute_force.folded(text) for _, text in docs] for docs in (calm, unique))
+    assert sorted(texts_after) == sorted(set(texts_before))
     assert_same_rows(distinct, [doc for doc, row in zip(unique, brute_force.near_duplicates(unique, 5)) if row[-1]])
     hits = brute_force.contamination(distinct, stored(dirty_dir, "benchmark", "item_id", "text"), 10)
     assert_same_rows(clean, [doc for doc, (_, _, hit, _) in zip(distinct, hits) if not hit])
