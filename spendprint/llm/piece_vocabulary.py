@@ -21,6 +21,9 @@ _NO_PIECE = -1
 class Vocabulary:
     """A model's pieces as the bytes that they stand for, with their ``scores`` by id.
 
+    Scores are log-probabilities. A BPE model stores ranks instead, whose sum means nothing, so its
+    pieces get the probabilities that Zipf's law gives their order.
+
     The model must have byte pieces, which spell any character without a piece of its own, and no
     piece may reach from a word into the spaces after it.
     """
@@ -34,13 +37,14 @@ class Vocabulary:
             if processor.is_byte(piece_id):
                 surfaces[piece_id] = bytes([int(piece.strip("<>"), 16)])
                 self.byte_ids[surfaces[piece_id][0]] = piece_id
-            elif not (processor.is_control(piece_id) or processor.is_unknown(piece_id) or processor.is_unused(piece_id)):
+            elif not any(test(piece_id) for test in (processor.is_control, processor.is_unknown, processor.is_unused)):
                 surfaces[piece_id] = piece.replace(_SPACE_MARK, " ").encode()
                 self.ids[surfaces[piece_id]] = piece_id
         if _NO_PIECE in self.byte_ids or any(re.search(b"[^ ] ", surface) for surface in self.ids):
             raise ValueError("The model must have byte fallback, and pieces that stay within a word")
 
-        self.scores = np.array(list(map(processor.get_score, range(len(processor)))))
+        stored = np.array(list(map(processor.get_score, range(len(processor)))))
+        self.scores = _zipf_scores(len(stored)) if np.array_equal(stored, stored.round()) else stored
         self.scores[self.byte_ids] = self.scores.min() - _UNKNOWN_PENALTY
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._trie = _Trie(list(self.ids), list(self.ids.values()))
@@ -48,7 +52,8 @@ class Vocabulary:
     def occurrences(self, words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and id of every piece within a word, and of the bytes of characters that are no piece."""
         data = words.values
-        starts, ends, ids = map(np.concatenate, zip(*self._trie.matches(data, np.repeat(words.bounds[1:], words.sizes))))
+        by_length = self._trie.matches(data, limits=np.repeat(words.bounds[1:], words.sizes))
+        starts, ends, ids = map(np.concatenate, zip(*by_length))
         character = np.cumsum(data & 0xC0 != 0x80)
         has_piece = np.zeros(len(data) + 1, bool)
         has_piece[character[starts[character[starts] == character[ends - 1]]]] = True
@@ -62,6 +67,12 @@ class Vocabulary:
         return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
 
 
+def _zipf_scores(pieces: int) -> np.ndarray:
+    """In single precision, like stored scores, so that their sums in double precision are exact."""
+    weights = 1 / np.arange(1, pieces + 1)
+    return np.log(weights / weights.sum()).astype(np.float32).astype(float)
+
+
 class _Trie:
     """Nodes are numbered level by level, so a bitmap of a node's bytes says which number each child has."""
 

@@ -1,9 +1,8 @@
 """Encoding documents as SentencePiece ids, with their N best segmentations, and decoding ids again.
 
-Both are one pass without a shuffle; only the vocabulary is broadcast. Segmentations are ranked by the
-sum of the model's piece scores. For a unigram model that is their likelihood. A BPE model scores a
-piece by its merge rank, so there the best path is a valid encoding but not always the one that
-merging gives. Texts are not normalised, and so every segmentation decodes to exactly its text.
+Both are one pass without a shuffle; only the vocabulary is broadcast. Segmentations are ranked by their
+likelihood, the sum of their pieces' scores. With a BPE model the best one is usually, but not always,
+the one that merging gives. Texts are not normalised, so every segmentation decodes to exactly its text.
 """
 
 import os
