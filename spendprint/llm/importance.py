@@ -37,7 +37,9 @@ class ImportanceSettings:
     seed: int = 42
 
 
-def fit_log_ratios(docs: DataFrame, targets: DataFrame, settings: ImportanceSettings = ImportanceSettings()) -> np.ndarray:
+def fit_log_ratios(
+    docs: DataFrame, targets: DataFrame, settings: ImportanceSettings = ImportanceSettings()
+) -> np.ndarray:
     """For every feature bucket, the log of its probability in target text over that in all of ``docs``.
 
     ``targets`` holds the ``doc_id`` of good documents; null, repeated and unknown ids are ignored.

@@ -93,10 +93,8 @@ def train_detector(annotated: DataFrame | None = None, settings: DetectorSetting
     trees = fit_trees(features, labels, settings.rounds, settings.depth, settings.learning_rate)
     features, labels, kinds = _labelled_candidates(calibrating)
     margins = trees.margins(features)
-    return Detector(
-        trees,
-        {kind: cheapest_threshold(margins[kinds == kind], labels[kinds == kind], settings.miss_cost) for kind in CANDIDATE_KINDS},
-    )
+    by_kind = {kind: (margins[kinds == kind], labels[kinds == kind]) for kind in CANDIDATE_KINDS}
+    return Detector(trees, {kind: cheapest_threshold(*own, settings.miss_cost) for kind, own in by_kind.items()})
 
 
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:

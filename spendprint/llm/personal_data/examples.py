@@ -35,7 +35,8 @@ _HARMLESS = (
     (
         *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "1#:2#:3#", "20##-0#-2# 1#:0#", "##.##", "###-###"),
         *("###.###.###", "## ### ###", "##.##.###", "## ## ##", "#" * 9, "1" + "#" * 9, "1" + "#" * 12, "#" * 12),
-        *("%" * 32, "%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "*-*-*-20##", "*/*/*/##", "*_*_*_v#", "## at *.*"),
+        *("%" * 32, "%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"),
+        *("*-*-*-20##", "*/*/*/##", "*_*_*_v#", "## at *.*"),
     ),
     ("#" * 10, "#" * 16, "978" + "#" * 10, "####-####-####", "###-###-####", "###-##-####", "%" * 64, "?" * 22),
 )

@@ -16,7 +16,7 @@ CUES = {
     "host": ("ip", "client", "host", "mac"),
     "secret": ("token", "key", "secret", "password", "bearer"),
 }
-HARMLESS_CUES = ("order", "invoice", "tracking", "isbn", "serial", "version", "commit", "checksum", "timestamp", "total")
+HARMLESS_CUES = "order invoice tracking isbn serial version commit checksum timestamp total".split()
 
 _CONTEXT = 32
 _CUE_PATTERNS = [re.compile(rf"(?<![^\W_])(?:{'|'.join(words)})\b") for words in (*CUES.values(), HARMLESS_CUES)]
@@ -54,7 +54,8 @@ def _format(value: str, kind: str) -> Sequence[int]:
 def _context(text: str, span: Span) -> Sequence[int]:
     before = text[max(span.start - _CONTEXT, 0) : span.start].lower()
     after = text[span.end : span.end + 2]
-    distances = [min((len(before) - cue.end() for cue in cues.finditer(before)), default=_CONTEXT) for cues in _CUE_PATTERNS]
+    cue_ends = ([cue.end() for cue in cues.finditer(before)] for cues in _CUE_PATTERNS)
+    distances = [len(before) - ends[-1] if ends else _CONTEXT for ends in cue_ends]
     return (
         distances[CANDIDATE_KINDS.index(span.kind)],
         min(distances[:-1]),

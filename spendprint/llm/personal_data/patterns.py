@@ -26,7 +26,10 @@ _GENERATORS = {
         r"\b\d{9,12}\b",
     ),
     "identity": (r"\b\d{3}[ -]?\d{2}[ -]?\d{4}\b",),
-    "mailbox": (r"(?i)\b[\w.+-]{1,64}+ ?(?:@|[\[(]at[\])]|\bat\b) ?[\w-]{1,63}+(?:(?:\.| ?[\[( ]dot[\]) ] ?)\w{2,24}\b){1,4}",),
+    "mailbox": (
+        r"(?i)\b[\w.+-]{1,64}+ ?(?:@|[\[(]at[\])]|\bat\b) ?"
+        r"[\w-]{1,63}+(?:(?:\.| ?[\[( ]dot[\]) ] ?)\w{2,24}\b){1,4}",
+    ),
     "host": (r"(?i)\b[\da-f]{1,4}(?::{1,2}[\da-f]{1,4}){2,7}\b",),
     "secret": (r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,64}\d)[\w+/-]{20,}+={0,2}",),
 }

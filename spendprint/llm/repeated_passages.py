@@ -63,7 +63,8 @@ def remove_repeated_passages(
     slabs = materialise(packed.withColumn("slab", F.monotonically_increasing_id()))
     corpus_bytes = slabs.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()[0] or 0
     tasks = shuffle_partitions(docs.sparkSession)
-    search = _Search(passage_bytes, parts=tasks * math.ceil((corpus_bytes + 1) / (tasks * _SLABS_PER_PART * slab_bytes)))
+    parts_per_task = math.ceil((corpus_bytes + 1) / (tasks * _SLABS_PER_PART * slab_bytes))
+    search = _Search(passage_bytes, tasks * parts_per_task)
 
     def by_part(rows: DataFrame):
         return rows.repartitionById(tasks, F.col("part")).groupBy("part")
@@ -74,6 +75,7 @@ def remove_repeated_passages(
     address = "slab long, part int"
     anchors = slabs.mapInArrow(search.count_anchors, f"{address}, anchors array<int>, counts array<int>")
     states = materialise(by_part(anchors).applyInArrow(_bucket_states, f"{address}, states array<byte>"))
+    # Spark would count the ``self`` of a bound method as a request for the group's key, hence the lambdas.
     fragments = beside_slabs(states).applyInArrow(
         lambda slab, answers: search.send_fragments(slab, answers),
         f"{address}, routes array<byte>, owners array<long>, sizes array<int>, data binary",
@@ -127,7 +129,10 @@ class _Search:
         # Equal windows have the same route, so a few routes at a time are sorted on their own.
         route_starts = run_bounds(text_routes)
         batches = route_starts[run_bounds(texts.bounds[route_starts[:-1]] // _SORTED_BYTES_AT_ONCE)]
-        found = [seen_earlier(texts.between(*batch), first_owners[slice(*batch)], self.length) for batch in pairwise(batches)]
+        found = [
+            seen_earlier(texts.between(first, last), first_owners[first:last], self.length)
+            for first, last in pairwise(batches)
+        ]
         seen = self._spread(np.concatenate([batch.values for batch in found]), texts, content, owners, first_owners)
         by_sender = Ragged(seen.values, seen.bounds[routes.bounds])
         return rows.select(["slab", "part"]).append_column("seen", by_sender.to_lists())

@@ -142,7 +142,8 @@ def _hashed_features(texts: pa.Array) -> Iterator[Ragged]:
 def _sparse_vectors(features: np.ndarray, texts: pa.Array) -> pa.Array:
     matrix = _Matrix.of(texts, features)
     bounds = np.searchsorted(matrix.rows, np.arange(len(texts) + 1))
-    lists = [Ragged(entries, bounds).to_lists() for entries in (matrix.columns.astype("i4"), matrix.values.astype("f4"))]
+    entries = matrix.columns.astype(np.int32), matrix.values.astype(np.float32)
+    lists = [Ragged(own, bounds).to_lists() for own in entries]
     return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
 

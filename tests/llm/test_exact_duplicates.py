@@ -1,5 +1,3 @@
-import pytest
-
 from spendprint.llm import exact_duplicates as naming
 from spendprint.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from tests.comparison import assert_same_rows
@@ -14,7 +12,8 @@ def grouped(docs: list[Doc]) -> list[tuple]:
     for doc_id, text in docs:
         groups.setdefault(folded(text), []).append(doc_id)
     keepers = {text: max(set(ids) - {None}, default=None) for text, ids in groups.items()}
-    return [(at, text, keepers[folded(text)], len(groups[folded(text)]), at == keepers[folded(text)]) for at, text in docs]
+    findings = ((keepers[folded(text)], len(groups[folded(text)])) for _, text in docs)
+    return [(doc_id, text, keeper, size, doc_id == keeper) for (doc_id, text), (keeper, size) in zip(docs, findings)]
 
 
 def test_groups_equal_those_of_whole_texts_with_one_text_in_most_rows(spark):

@@ -17,7 +17,8 @@ def test_log_weights_equal_the_likelihood_ratio_of_counted_ngrams(spark):
     docs = [(1, "good plain words, good words"), (2, "plain words again"), (3, "BUY!! buy!! words"), (4, "again")]
     settings = ImportanceSettings(buckets=2**18, prior_per_bucket=0.001)
     rows = table(spark, docs)
-    weights = resample(rows, fit_log_ratios(rows, rows.where("doc_id <= 2"), settings), 1).select("doc_id", "log_weight")
+    log_ratios = fit_log_ratios(rows, rows.where("doc_id <= 2"), settings)
+    weights = resample(rows, log_ratios, share=1).select("doc_id", "log_weight")
 
     tokens = [re.findall(r"\w+|[^\w\s]+", text.lower()) for _, text in docs]
     features = [[*own, *(list(pairwise(own)) or [tuple(own)])] for own in tokens]

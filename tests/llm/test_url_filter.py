@@ -37,7 +37,7 @@ def test_every_row_gets_its_longest_fitting_rule(spark):
 
 
 def test_colliding_hash_prefixes_are_not_taken_for_matches(spark):
-    rules = spark.range(600).selectExpr(f"'{BLOCK}' AS verdict", "concat('site', 2 * id, '.test') AS host", "'/' AS path")
+    rules = spark.range(600).selectExpr("'block' AS verdict", "concat('site', 2 * id, '.test') AS host", "'/' AS path")
     urls = [f"http://site{number}.test/page" for number in range(400)]
     judged = judge_urls(pages(spark, urls), rules, prefix_bytes=1)
     assert_same_rows(judged.select("url", "verdict"), zip(urls, [BLOCK, ALLOW] * 200))
