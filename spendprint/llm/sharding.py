@@ -22,7 +22,8 @@ from spendprint.llm.documents import DOC_ID, TEXT, shuffle_partitions, text_or_e
 
 _KEY_END = 2**63 - 1
 _ID_BITS = 24
-_PROBES_PER_SPLITTER = 64
+_PROBES_PER_INTERVAL = 64
+_PROBES_PER_SPLITTER = 4
 
 
 class _Histogram(NamedTuple):
@@ -84,7 +85,7 @@ def _range_starts(weights: DataFrame, shards: int, ranges_per_shard: int, tolera
     slack[::ranges_per_shard] = tolerance * total / shards
     slack = np.maximum(slack, largest / 2)
 
-    probes = _evenly_between(0, _KEY_END, shards * _PROBES_PER_SPLITTER + 4 * count)
+    probes = _evenly_between(0, _KEY_END, shards * _PROBES_PER_INTERVAL + count * _PROBES_PER_SPLITTER)
     while True:
         histogram = _count_below(weights, np.unique(probes))
         above = np.searchsorted(histogram.bytes, goals).clip(min=1)
@@ -96,7 +97,7 @@ def _range_starts(weights: DataFrame, shards: int, ranges_per_shard: int, tolera
             return _Histogram(*(column[nearest] for column in histogram))
         probes = [0, *lows, *highs, _KEY_END]
         for (low, high), splitters in zip(*np.unique(np.c_[lows, highs][unmet], axis=0, return_counts=True)):
-            probes += _evenly_between(int(low), int(high), int(splitters) * _PROBES_PER_SPLITTER)
+            probes += _evenly_between(int(low), int(high), _PROBES_PER_INTERVAL + int(splitters) * _PROBES_PER_SPLITTER)
 
 
 def _evenly_between(low: int, high: int, steps: int) -> list[int]:
