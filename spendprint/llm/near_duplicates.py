@@ -7,9 +7,11 @@ components. Signatures are compared first, and texts are fetched only for those
 
 Most neighbourhoods are one tile. A larger one is cut into tiles that each get its first member, which
 joins a group of close copies in linear work. A second round then compares every member left outside
-the largest component with all the other members, so no candidate is skipped.
+the largest component with all the other members. It leaves out only texts that provably link with
+nothing, such as the pages of one template that each have too many shingles of their own.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
@@ -24,7 +26,7 @@ from spendprint.llm import minhash
 from spendprint.llm.components import connected_components, with_roots
 from spendprint.llm.documents import DOC_ID, ROW_KEY, TEXT, one_row_each, row_key, texts_of
 from spendprint.llm.minhash import SIGNATURE_TYPE, MinHashSettings
-from spendprint.llm.text_arrays import Ragged, bounded_batches, bounds_of, mix, run_bounds
+from spendprint.llm.text_arrays import Ragged, bounded_batches, bounds_of, from_texts, mix, run_bounds
 from spendprint.operators.joins import join_on, lookup
 
 TILE_TEXTS = 1024
@@ -32,6 +34,7 @@ TILE_TEXTS = 1024
 # In filling a tile, a long text counts once for every so many of its shingles.
 _SHINGLES_PER_TEXT = 1024
 _FINGERPRINT = ["n_shingles", "shingle_sum", "mixed_sum"]
+_ROUNDING_ERROR = 1e-9
 
 
 def near_duplicates(
@@ -88,12 +91,13 @@ def _component_rounds(
     crowded = members.where(F.col("chunks") > 1)
     likely = materialise(_with_likely_partner(_tiles_around_leader(members), settings))
     wanted = likely.select(ROW_KEY).union(crowded.select(ROW_KEY)).distinct()
-    wanted_texts = materialise(lookup(texts, wanted, [ROW_KEY], "inner"))
+    wanted_texts = materialise(lookup(texts, wanted, [ROW_KEY], "inner").distinct())
     components = connected_components(_confirmed_links(likely, wanted_texts, settings).union(copy_links))
     if crowded.isEmpty():
         return [components]
 
-    regrouped = materialise(with_roots(crowded.drop("chunks"), "component", components))
+    hopeful = _able_to_link(crowded.drop("chunks"), wanted_texts, settings)
+    regrouped = materialise(with_roots(hopeful, "component", components))
     likely = _with_likely_partner(_tiles_across_components(regrouped, tile_texts), settings)
     return [components, connected_components(_confirmed_links(likely, wanted_texts, settings))]
 
@@ -139,6 +143,31 @@ def _tiles_around_leader(members: DataFrame) -> DataFrame:
     return members.withColumn("chunk", F.explode(chunks)).withColumn("tile", F.xxhash64("leader", "chunk"))
 
 
+def _able_to_link(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The members that their private shingles, which no other member has, do not rule out.
+
+    Let a text's ``excess`` be its private shingles over its others. Two texts can reach a similarity
+    ``s`` only if their excesses add up to ``(1 - s) / s`` at most.
+    """
+    shingles = from_texts(partial(_shingle_lists, settings), "array<long>")
+    distinct = members.select("member", ROW_KEY).distinct().join(texts, ROW_KEY)
+    holders = distinct.select("member", F.explode(shingles).alias("shingle")).groupBy("shingle")
+    private = holders.agg(F.min("member").alias("member"), F.count("*").alias("holders")).where("holders = 1")
+    own = F.zeroifnull("count")
+    excess = F.coalesce(F.try_divide(own, F.col("n_shingles") - own), F.lit(math.inf))
+    rated = materialise(members.join(private.groupBy("member").count(), "member", "left").withColumn("excess", excess))
+
+    least = rated.groupBy("leader").agg(F.min("excess").alias("least_excess"))
+    allowed = 100 / settings.similarity_percent - 1 + _ROUNDING_ERROR
+    hopeful = join_on(rated, least, ["leader"]).where(F.col("excess") + F.col("least_excess") <= allowed)
+    return hopeful.select(*members.columns)
+
+
+def _shingle_lists(settings: MinHashSettings, texts: pa.Array) -> pa.Array:
+    shingles, bounds = minhash.shingle_sets(texts, settings)
+    return Ragged(shingles.view(np.int64), bounds).to_lists()
+
+
 def _tiles_across_components(members: DataFrame, tile_texts: int) -> DataFrame:
     """Tiles of two chunks, in which all members of a neighbourhood meet unless both are in its ``core``.
 
@@ -169,7 +198,7 @@ def _with_likely_partner(tiles: DataFrame, settings: MinHashSettings) -> DataFra
 
 
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    rows = tiles.join(texts.distinct(), ROW_KEY).select("tile", "component", "signature", TEXT)
+    rows = tiles.join(texts, ROW_KEY).select("tile", "component", "signature", TEXT)
     return _per_tile(rows, partial(_confirm_tile, settings), "component long, linked long")
 
 

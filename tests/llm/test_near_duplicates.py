@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from spendprint.llm import minhash
+from spendprint.llm import near_duplicates as search
 from spendprint.llm.components import connected_components
 from spendprint.llm.minhash import MinHashSettings
 from spendprint.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -29,6 +30,23 @@ def test_components_equal_those_of_all_pairs(spark, tile_texts):
     assert_same_rows(near_duplicates(table(spark, docs), WORD_PAIRS, tile_texts), brute_force.near_duplicates(docs, 2))
 
 
+def test_pages_of_one_template_are_not_compared_across_tiles_but_copies_among_them_are_found(spark, monkeypatch):
+    def page(number: int) -> str:
+        return f"{numbered_words(0, 100)} {numbered_words(100 * number, 100 * number + 14)}"
+
+    tiles_across_components, compared = search._tiles_across_components, set()
+
+    def recording(members, tile_texts):
+        compared.update(doc_id for (doc_id,) in members.select("row_key.doc_id").collect())
+        return tiles_across_components(members, tile_texts)
+
+    monkeypatch.setattr(search, "_tiles_across_components", recording)
+    docs = [(number, page(number)) for number in range(1, 80)]
+    assert near_duplicates(table(spark, docs), WORD_PAIRS, 8).where("kept").count() == len(docs) and not compared
+    docs += [(100 + number, page(number) + " again") for number in range(1, 9)]
+    assert_same_rows(near_duplicates(table(spark, docs), WORD_PAIRS, 8), brute_force.near_duplicates(docs, 2))
+
+
 def test_exactly_the_threshold_links_and_just_below_does_not(spark):
     spans = {1: (0, 101), 2: (0, 81), 3: (200, 301), 4: (200, 280)}
     docs = table(spark, [(doc_id, numbered_words(*span)) for doc_id, span in spans.items()])
@@ -43,7 +61,8 @@ def test_dropping_keeps_one_whole_row_of_each_group_of_five_word_shingles(spark)
 
 
 def test_signatures_agree_about_as_often_as_sets_overlap():
-    texts = pa.array([numbered_words(1000 * pair + shift, 1000 * pair + shift + 91) for pair in range(300) for shift in (0, 10)])
+    firsts = [1000 * pair + shift for pair in range(300) for shift in (0, 10)]
+    texts = pa.array([numbered_words(first, first + 91) for first in firsts])
     minima = minhash.signatures(minhash.shingle_sets(texts, WORD_PAIRS), WORD_PAIRS)
     agreement = (minima[::2] == minima[1::2]).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.8, abs=0.01)
