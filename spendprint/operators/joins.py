@@ -5,8 +5,9 @@ from functools import reduce
 from operator import and_, or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from spendprint.functions.arithmetic import total
 
@@ -84,13 +85,16 @@ def lookup(
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.zeroifnull(F.octet_length(name))
-        elif kind.startswith("array"):
-            row_bytes += _BYTES_PER_FIELD * F.zeroifnull(F.array_size(name))
-    return rows.agg(total(row_bytes)).first()[0]
+    return rows.agg(total(_bytes_of(F.struct("*"), rows.schema))).first()[0]
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), fixed)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, fixed, lambda size, item: size + _bytes_of(item, kind.elementType)), fixed)
+    return fixed + F.zeroifnull(F.octet_length(value)) if isinstance(kind, StringType | BinaryType) else fixed
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> pa.Table:

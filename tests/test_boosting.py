@@ -14,7 +14,7 @@ from spendprint.learning.boosting import Booster, Fit, fit_model, fit_models
 from spendprint.learning.histograms import ROWS, Block
 from spendprint.learning.trees import LEAF
 from spendprint.operators.quantiles import distinct_cuts
-from spendprint.plans import fitting
+from spendprint.plans import end_to_end, fitting, steps
 from spendprint.settings import Binning, BoostingSettings
 from spendprint.sources.models import node_table
 from tests import brute_force, samples
@@ -81,6 +81,15 @@ def test_a_regularised_stump_worked_by_hand(spark):
     assert stump.value == pytest.approx([0, -0.04 / 3, 0.04 / 3])
 
 
+def test_the_final_fit_obeys_the_equations_and_beats_every_single_input(spark, medium_dir, tmp_path):
+    settings = BoostingSettings(rounds=60)
+    nodes = fitting.regularised_trees_fit(spark, medium_dir, tmp_path, settings).toPandas()
+    cards = samples.read(medium_dir, "archived_profiles")
+    margins = assert_obeys_the_boosting_equations(nodes, cards, settings)
+    assert sorted(set(nodes.round_no)) == list(range(1, 61))
+    assert brute_force.auc(cards.target, margins) > brute_force.best_single_auc(cards, INPUTS)
+
+
 def best_gains(goes_left: np.ndarray, targets: np.ndarray, margins: np.ndarray) -> np.ndarray:
     """Per feature, the most that any cut gains by default. ``goes_left`` is features by cuts by cards."""
     scores = brute_force.sigmoid(margins)
@@ -94,16 +103,33 @@ def best_gains(goes_left: np.ndarray, targets: np.ndarray, margins: np.ndarray)
     return ((worth(left) + worth(whole - left) - worth(whole)) * large_enough).max(axis=1)
 
 
-def test_by_default_every_split_is_the_best_of_all_cuts_and_a_fit_ends_only_when_none_gains(spark, odd_dir, cards):
-    nodes = fitting.regularised_trees_fit(spark, odd_dir).toPandas()
-    final_margins = assert_obeys_the_boosting_equations(nodes, cards, BoostingSettings())
-    assert brute_force.auc(cards.target, final_margins) > brute_force.best_single_auc(cards, INPUTS)
+@pytest.fixture(scope="module")
+def default_run(spark, odd_dir, tmp_path_factory) -> steps.Outputs:
+    """One training run with nothing shortened: 500 rounds, five folds and a patience of 50."""
+    folder = tmp_path_factory.mktemp("default")
+    end_to_end.classifier_train(spark, odd_dir, folder)
+    return steps.Outputs(spark, folder)
+
+
+def test_by_default_out_of_fold_scores_beat_every_single_input(default_run, cards):
+    scores = default_run.read(steps.SCORES).toPandas()
+    assert scores.oof_auc.to_numpy() == pytest.approx(brute_force.auc(scores.target, scores.oof_score))
+    assert scores.oof_auc[0] > brute_force.best_single_auc(cards, INPUTS)
+    for fold in default_run.read(steps.FOLDS).collect():
+        own = scores[scores.fold == fold.fold]
+        assert len(fold.round_aucs) == fold.stop_round == min(fold.best_round + 50, 500)
+        assert fold.best_auc == max(fold.round_aucs) == pytest.approx(brute_force.auc(own.target, own.oof_score))
+
+
+def test_by_default_every_split_is_the_best_of_all_cuts_and_a_fit_ends_only_when_none_gains(default_run, cards):
+    nodes = default_run.read(steps.MODEL).toPandas()
+    assert_obeys_the_boosting_equations(nodes, cards, BoostingSettings())
 
     cuts = np.array([brute_force.quantile_cuts(cards[name], 255) for name in INPUTS])
     goes_left = cards[INPUTS].to_numpy().T[:, None] <= cuts[..., None]
     targets, margins, random = cards.target.to_numpy(), starting_margins(cards), np.random.default_rng(42)
     for _, rows in nodes.sort_values(["round_no", "node_id"]).groupby("round_no"):
-        tree, at_root, depths = rows.to_dict("records"), best_gains(goes_left, targets, margins), {0: 0}
+        tree, at_root = rows.to_dict("records"), best_gains(goes_left, targets, margins)
         while at_root[drawn := random.permutation(16) < 13].max() <= 1e-12:
             assert at_root.max() > 1e-12
         reached = brute_force.cards_at_nodes(tree, cards)
@@ -112,9 +138,8 @@ def test_by_default_every_split_is_the_best_of_all_cuts_and_a_fit_ends_only_when
             best = best_gains(goes_left[drawn][..., own], targets[own], margins[own]).max()
             if node["feature"] is not None:
                 assert drawn[INPUTS.index(node["feature"])] and node["gain"] == pytest.approx(best, abs=1e-11)
-                depths[node["left_id"]] = depths[node["right_id"]] = depths[at] + 1
             else:
-                assert best < 1e-11 or depths[at] == 5
+                assert best < 1e-11 or node["depth"] == 5
         margins += sum(reached[at] * node["leaf_value"] for at, node in enumerate(tree) if node["feature"] is None)
     assert 100 < nodes.round_no.max() < 500 and best_gains(goes_left, targets, margins).max() <= 1e-12
 

@@ -68,7 +68,16 @@ def test_null_keys_match(spark):
     assert_same_rows(join_on(left, right, ["key"], "left"), [(None, 1, 3), ("", 2, None)])
 
 
-def test_every_row_takes_exactly_one_way(skewed, skewed_rows):
+def test_text_inside_structs_and_arrays_counts_towards_the_size_of_a_broadcast(spark, skewed):
+    nested = spark.range(3).selectExpr("string(id) AS key", "struct(array(repeat('x', 1000), NULL)) AS notes")
+    for limit, is_broadcast in ((2000, False), (4000, True)):
+        plan = lookup(skewed, nested, ["key"], broadcast_bytes=limit)._jdf.queryExecution().analyzed().toString()
+        assert ("broadcast" in plan) == is_broadcast
+
+
+@pytest.mark.parametrize("most_listed_keys", [32, 0])
+def test_every_row_takes_exactly_one_way(skewed, skewed_rows, monkeypatch, most_listed_keys):
+    monkeypatch.setattr("spendprint.operators.joins._MOST_LISTED_KEYS", most_listed_keys)
     routed = by_key_size(
         skewed,
         ["key"],
