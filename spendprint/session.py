@@ -16,8 +16,10 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Training makes hundreds of short calls to Python workers, which TCP would each delay.
+    # Training makes thousands of short calls to Python workers, which TCP would each delay.
     "spark.python.unix.domain.socket.enabled": "true",
+    # A task's histograms often exceed the default of 1 MB, and would each be fetched in a second step.
+    "spark.task.maxDirectResultSize": "32m",
     # A micro-batch compiles more classes than the default cache of 100 keeps for the next one.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression is most of the time spent on planning.

@@ -105,7 +105,7 @@ def test_corrected_scores_equal_the_min_max_formula_of_isotonic_regression(spark
     expected = []
     usable = samples.read(folder, "score_log").drop_duplicates("entry_id").query("0 <= score <= 1")
     for _, own in usable.groupby("run_id"):
-        points = own.dropna(subset="target").groupby("score").target.agg(["sum", "size"])
+        points = own[own.target.isin([0, 1])].groupby("score").target.agg(["sum", "size"])
         positives, sizes = (np.append(0, points[name].cumsum()) for name in ("sum", "size"))
         levels = [
             ((positives[at:] - positives[:at, None]) / (sizes[at:] - sizes[:at, None])).min(axis=1).max()
