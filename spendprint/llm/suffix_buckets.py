@@ -5,6 +5,7 @@ q-grams inside it (Roberts et al., Bioinformatics 2004), so equal windows have e
 Neighbouring windows mostly share theirs, and together they make a *fragment* of text.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,8 @@ import numpy as np
 from spendprint.llm.text_arrays import Ragged, bounds_of, leading_bytes, mix, ranges, run_bounds
 
 _INITIAL_GRAM_BYTES = 8
+# Buckets are refined in this many batches, each of which reuses the pointers of those before it.
+_REFINED_BATCHES = 8
 _WINDOWS_AT_ONCE = 2**15
 _NO_WINDOW = 0
 
@@ -42,32 +45,50 @@ def anchored_fragments(texts: Ragged, length: int) -> Fragments:
     return Fragments(*map(np.concatenate, zip(*found)))
 
 
-def refined_buckets(texts: Ragged, depth: int) -> Ragged:
-    """The suffix array to ``depth`` bytes, one row per bucket, of the suffixes that share a bucket.
+def suffix_array(data: np.ndarray, depth: int) -> Ragged:
+    """All suffixes in order, one row per bucket. Those of one bucket agree in at least ``depth`` bytes.
 
     This is bucket-pointer refinement (Schürmann and Stoye, 2007). Suffixes start in the buckets of
     their first q-gram, and each points to the end of its bucket. A bucket is refined by sorting it on
-    the pointers of the suffixes at a later offset. The updated pointers are the next round's keys, so
-    the sorted depth doubles. A suffix that is alone, or whose text ends, takes no further part.
+    the pointers of the suffixes that follow its shared bytes, and so are the buckets that this gives,
+    recursively. Pointers are updated at once, so a bucket that meets refined ones gains all their
+    depth in one step. Zeros follow the data.
+    """
+    grams = leading_bytes(data, slice(None), _INITIAL_GRAM_BYTES).byteswap()
+    suffixes = np.argsort(grams)
+    bounds = run_bounds(grams[suffixes])
+    pointers, shared = np.zeros(len(data) + depth, np.int64), np.full(len(data) + depth, _INITIAL_GRAM_BYTES)
+    pointers[suffixes] = np.repeat(bounds[1:], np.diff(bounds))
+
+    def refine(places: np.ndarray, sizes: np.ndarray) -> None:
+        while len(places := places[np.repeat(sizes > 1, sizes) & (shared[suffixes[places]] < depth)]):
+            members = suffixes[places]
+            later = members + shared[members]
+            keys = pointers[members] << 32 | pointers[later]
+            shared[members] += shared[later]
+            order = np.argsort(keys)
+            parts = run_bounds(keys[order])
+            suffixes[places], sizes = members[order], np.diff(parts)
+            pointers[members[order]] = np.repeat(places[parts[1:] - 1] + 1, sizes)
+
+    for first, last in pairwise(run_bounds(bounds[:-1] * _REFINED_BATCHES // max(len(data), 1))):
+        refine(np.arange(bounds[first], bounds[last]), np.diff(bounds[first : last + 1]))
+    return Ragged(suffixes, run_bounds(pointers[suffixes]))
+
+
+def refined_buckets(texts: Ragged, length: int) -> Ragged:
+    """One row per window that occurs more than once, in sorted order, with the places where it starts.
+
+    Refinement may part suffixes that differ only after ``length`` bytes. They are still neighbours in
+    the suffix array, so adjacent buckets are joined again where their windows are equal.
     """
     remaining = np.repeat(texts.bounds[1:], texts.sizes) - np.arange(len(texts.values))
-    sorted_depth = min(depth, _INITIAL_GRAM_BYTES)
-    suffixes = np.flatnonzero(remaining >= sorted_depth)
-    keys = leading_bytes(texts.values, suffixes, sorted_depth).byteswap()
-    while True:
-        order = np.argsort(keys)
-        sizes = np.diff(run_bounds(keys[order]))
-        buckets = Ragged(suffixes[order[np.repeat(sizes > 1, sizes)]], bounds_of(sizes[sizes > 1]))
-        if sorted_depth == depth:
-            return buckets
-        pointers = np.zeros(len(remaining), np.int32)
-        pointers[buckets.values] = np.repeat(buckets.bounds[1:], buckets.sizes)
-
-        offset = min(sorted_depth, depth - sorted_depth)
-        sorted_depth += offset
-        own, later = pointers[:-offset], pointers[offset:]
-        suffixes = np.flatnonzero((own > 0) & (later > 0) & (remaining[:-offset] >= sorted_depth))
-        keys = own[suffixes].astype(np.int64) << 32 | later[suffixes]
+    ordered = suffix_array(texts.values, length)
+    windows = ordered.where(remaining[ordered.values] >= length)
+    firsts = windows.bounds[:-1][windows.sizes > 0]
+    distinct = np.delete(firsts, _equal_to_previous(texts.values, windows.values[firsts], length))
+    sizes = np.diff(distinct, append=len(windows.values))
+    return Ragged(windows.values[np.repeat(sizes > 1, sizes)], bounds_of(sizes[sizes > 1]))
 
 
 def seen_earlier(texts: Ragged, owners: np.ndarray, length: int) -> Ragged:
@@ -81,6 +102,14 @@ def seen_earlier(texts: Ragged, owners: np.ndarray, length: int) -> Ragged:
     return Ragged(seen, bounds)
 
 
+def _equal_to_previous(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The numbers of the windows that have the same bytes as the one listed before them."""
+    words, equal = leading_bytes(data, slice(None), length), np.arange(1, len(starts))
+    for offset in (*range(0, length - 8, 8), max(length - 8, 0)):
+        equal = equal[words[starts[equal] + offset] == words[starts[equal - 1] + offset]]
+    return equal
+
+
 def _gram_hashes(data: np.ndarray, gram_bytes: int) -> np.ndarray:
     words, count = mix(leading_bytes(data, slice(None), gram_bytes)), len(data) - gram_bytes + 1
     hashes = words[:count].copy()

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendprint.llm.repeated_passages import SLAB_BYTES, remove_repeated_passages
-from spendprint.llm.suffix_buckets import anchored_fragments, refined_buckets
+from spendprint.llm.suffix_buckets import anchored_fragments, refined_buckets, suffix_array
 from spendprint.llm.text_arrays import Ragged
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
@@ -29,6 +29,25 @@ def assert_cut_like_brute_force(spark, docs: list[Doc], length: int, slab_bytes:
     assert_same_rows(found, brute_force.repeated_passages(docs, length))
 
 
+@settings(deadline=None)
+@given(REPETITIVE_TEXTS, st.integers(1, 50))
+def test_the_suffix_array_is_sorted_and_its_buckets_agree_to_the_depth(strings, depth):
+    data = Ragged.of_texts(pa.array(strings)).values
+    prefixes = [data[at : at + depth].tobytes().ljust(depth, b"\0") for at in range(len(data))]
+    buckets = suffix_array(data, depth)
+    assert sorted(buckets.values) == list(range(len(data)))
+    assert [prefixes[at] for at in buckets.values] == sorted(prefixes)
+    assert all(len({prefixes[at] for at in bucket}) == 1 for bucket in buckets.to_lists().to_pylist())
+
+
+def test_reused_pointers_sort_beyond_the_depth_yet_equal_windows_stay_together():
+    passage = prose(0, 60)
+    texts = Ragged.of_texts(pa.array([passage + "1", passage + "2"]))
+    windows, ordered = len(passage.encode()) - 49, suffix_array(texts.values, 50)
+    assert (ordered.sizes > 1).sum() < windows
+    assert refined_buckets(texts, 50).sizes.tolist() == [2] * windows
+
+
 @settings(deadline=None)
 @given(REPETITIVE_TEXTS, st.integers(1, 50))
 def test_refined_buckets_are_the_repeated_windows_in_sorted_order(strings, depth):
