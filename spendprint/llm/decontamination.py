@@ -20,7 +20,7 @@ from spendprint.llm.documents import DOC_ID, ROW_KEY, TEXT, keyed_rows, row_key,
 from spendprint.operators.joins import lookup
 
 WINDOW_WORDS = 10
-# A hash set that measures more than this is joined by a salted shuffle instead.
+# Hashes or windows that measure more than this are joined by a salted shuffle instead.
 HASH_SET_BYTES = 128 * 2**20
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
@@ -85,7 +85,7 @@ def _search(
     probed = lookup(_document_windows(docs, widths), hash_set, ["hash"], broadcast_bytes=hash_set_bytes)
     scanned = materialise(probed.where(F.col("suspect") | is_first).drop("hash"))
 
-    verified = scanned.where("suspect").join(windows, ["window", "width"])
+    verified = lookup(scanned.where("suspect"), windows, ["window", "width"], "inner", broadcast_bytes=hash_set_bytes)
     occurrences = F.collect_set(F.struct("start", "width"))
     covered = F.flatten(F.transform(occurrences, lambda hit: F.sequence(hit.start, hit.start + hit.width - 1)))
     hits = verified.groupBy(ROW_KEY).agg(
