@@ -89,7 +89,7 @@ class _Lattice:
         self._edge_bounds = bounds_of(np.bincount(ends, minlength=len(words.values) + 1))
         self._last_nodes = words.bounds[1:]
 
-        scores = vocabulary.scores[self._ids]
+        scores = vocabulary.edge_scores(words, starts, ends, self._ids)
         forward = _forward_scores(self._starts, ends, scores, place_in_word[ends - 1], len(words.values) + 1)
         self._losses = forward[ends] - (forward[self._starts] + scores)
         self.best_scores = forward[self._last_nodes]

@@ -24,12 +24,17 @@ class Vocabulary:
     Scores are log-probabilities. A BPE model stores ranks instead, whose sum means nothing, so its
     pieces get the probabilities that Zipf's law gives their order.
 
+    No scores of pieces alone can reproduce BPE merging, which depends on their neighbours. With
+    ``follow_model``, a piece is penalised wherever the model itself would not put it, by enough to
+    make the model's own segmentation the best. Words that the model would alter get no penalties.
+
     The model must have byte pieces, which spell any character without a piece of its own, and no
     piece may reach from a word into the spaces after it.
     """
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, follow_model: bool = False) -> None:
         processor = SentencePieceProcessor(model_proto=model)
+        self._followed = processor if follow_model else None
         self.ids: dict[bytes, int] = {}
         self.byte_ids = np.full(256, _NO_PIECE)
         surfaces = [b""] * len(processor)
@@ -60,12 +65,31 @@ class Vocabulary:
         spelled = np.flatnonzero(~has_piece[character])
         return np.append(starts, spelled), np.append(ends, spelled + 1), np.append(ids, self.byte_ids[data[spelled]])
 
+    def edge_scores(self, words: Ragged, starts: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The score of each of the :meth:`occurrences` in ``words``."""
+        if self._followed is None:
+            return self.scores[ids]
+        return self.scores[ids] + self._departs(words, ends, ids) * (ends - starts) * self.scores.min()
+
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes that every row spells, less the space that encoding puts first. Control ids spell nothing."""
         pieces = Ragged.of_texts(self._surfaces.take(ids.values))
         texts = Ragged(pieces.values, pieces.bounds[ids.bounds]).to_binary()
         return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
 
+    def _departs(self, words: Ragged, ends: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        # Every word starts with a space, which the model puts back itself.
+        bare = pc.binary_replace_slice(words.to_binary(), 0, 1, "")
+        own = Ragged.of_lists(pa.array(self._followed.encode(bare.to_pylist(), num_threads=1), pa.list_(pa.int32())))
+        is_intact = pc.equal(self.decode(own), bare).to_numpy(zero_copy_only=False) & (own.sizes > 0)
+
+        own_ids = own.values[np.repeat(is_intact, own.sizes)]
+        in_intact_word = np.repeat(is_intact, words.sizes)
+        own_ends = np.cumsum(pc.binary_length(self._surfaces).to_numpy()[own_ids])
+        ending_at = np.full(len(words.values), _NO_PIECE)
+        ending_at[np.flatnonzero(in_intact_word)[own_ends - 1]] = own_ids
+        return in_intact_word[ends - 1] & (ending_at[ends - 1] != ids)
+
 
 def _zipf_scores(pieces: int) -> np.ndarray:
     """In single precision, like stored scores, so that their sums in double precision are exact."""

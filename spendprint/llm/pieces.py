@@ -2,7 +2,8 @@
 
 Both are one pass without a shuffle; only the vocabulary is broadcast. Segmentations are ranked by their
 likelihood, the sum of their pieces' scores. With a BPE model the best one is usually, but not always,
-the one that merging gives. Texts are not normalised, so every segmentation decodes to exactly its text.
+the one that merging gives; a vocabulary loaded with ``follow_model`` always ranks that one first.
+Texts are not normalised, so every segmentation decodes to exactly its text.
 """
 
 import os
@@ -38,11 +39,11 @@ _ENCODED = pa.schema(
 )
 
 
-def load_vocabulary(model_path: str | None = None) -> Vocabulary:
+def load_vocabulary(model_path: str | None = None, follow_model: bool = False) -> Vocabulary:
     """Read a model file from the local disk; by default ``DEFAULT_MODEL`` in the folder named by ``TOKENIZER_DIR``."""
     if model_path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Give the path of a SentencePiece model, or set TOKENIZER_DIR")
-    return Vocabulary(Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+    return Vocabulary(Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes(), follow_model)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST) -> DataFrame:
