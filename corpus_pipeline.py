@@ -41,8 +41,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def as_piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row with the default SentencePiece model; an empty text has no pieces."""
-    return encode(docs, load_vocabulary())
+    """Encode every row, with the ids that the default SentencePiece model gives first. An empty text has none."""
+    return encode(docs, load_vocabulary(follow_model=True))
 
 
 STAGES = [
