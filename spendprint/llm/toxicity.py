@@ -65,25 +65,28 @@ def train_toxicity(
     """Learn from ``docs`` and the ``doc_id`` of those ``confirmed`` toxic. ``prior`` is the toxic share of ``docs``.
 
     The confirmed documents should be a fair sample of the toxic ones. Null, repeated and unknown ids are
-    ignored, and copies of a text count once. If nothing sets the confirmed texts apart, as when there
-    are none, the model scores every text 0.
+    ignored. A text weighs as much as all its sampled copies, because ``prior`` counts them all too. If
+    nothing sets the confirmed texts apart, as when there are none, the model scores every text 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be from 0 to 1")
     ship_package(docs.sparkSession)
     toxic = sampled_ids(confirmed, settings.most_toxic_docs, settings.seed).withColumn("toxic", F.lit(True))
     unlabelled = sampled_ids(docs, settings.most_unlabelled_docs, settings.seed).withColumn("toxic", F.lit(False))
-    sample = materialise(texts_of(docs).join(F.broadcast(toxic.union(unlabelled)), DOC_ID).drop(DOC_ID).distinct())
+    drawn = texts_of(docs).join(F.broadcast(toxic.union(unlabelled)), DOC_ID)
+    sample = materialise(drawn.groupBy(TEXT, "toxic").agg(F.count_distinct(DOC_ID).alias("copies")))
     features = _telling_features(sample, settings.most_features)
     if not len(features):
         return ToxicityModel(features, np.empty(0), -np.inf)
 
     vector = from_texts(partial(_sparse_vectors, features), "struct<columns array<int>, values array<float>>")
-    vectors = sample.select("toxic", F.xxhash64(TEXT).alias("order"), vector.alias("vector")).select("*", "vector.*")
-    table = vectors.drop("vector").toArrow().sort_by([("toxic", "ascending"), ("order", "ascending")])
+    vectors = sample.select("toxic", "copies", F.xxhash64(TEXT).alias("order"), vector.alias("vector"))
+    table = vectors.select("*", "vector.*").drop("vector").toArrow()
+    table = table.sort_by([("toxic", "ascending"), ("order", "ascending")])
     columns = Ragged.of_lists(table["columns"])
     matrix = _Matrix(len(table), columns.row_of_values(), columns.values, Ragged.of_lists(table["values"]).values)
-    *weights, bias = _minimise_risk(matrix, len(features), table["toxic"].to_numpy(), prior, settings)
+    is_toxic, copies = table["toxic"].to_numpy(), table["copies"].to_numpy()
+    *weights, bias = _minimise_risk(matrix, len(features), is_toxic, copies, prior, settings)
     return ToxicityModel(features, np.array(weights), bias)
 
 
@@ -157,7 +160,10 @@ def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _telling_features(sample: DataFrame, most: int) -> np.ndarray:
-    """The features that are most significantly more common in toxic than in unlabelled texts."""
+    """The features that are most significantly more common in toxic than in unlabelled texts.
+
+    Copies are no further evidence here, or the words of one much-copied text would crowd out all others.
+    """
     expected = sample.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     if expected in (None, 0, 1):
         return np.empty(0, np.int64)
@@ -172,11 +178,12 @@ def _telling_features(sample: DataFrame, most: int) -> np.ndarray:
 
 
 def _minimise_risk(
-    matrix: _Matrix, features: int, is_toxic: np.ndarray, prior: float, settings: ToxicitySettings
+    matrix: _Matrix, features: int, is_toxic: np.ndarray, copies: np.ndarray, prior: float, settings: ToxicitySettings
 ) -> np.ndarray:
     """The weights and then the bias that minimise the non-negative risk under the sigmoid loss."""
-    as_toxic = prior * is_toxic / is_toxic.sum()
-    as_clean = ~is_toxic / (~is_toxic).sum() - as_toxic
+    toxic, unlabelled = copies * is_toxic, copies * ~is_toxic
+    as_toxic = prior * toxic / toxic.sum()
+    as_clean = unlabelled / unlabelled.sum() - as_toxic
     parameters, moments = np.zeros(features + 1), np.zeros((2, features + 1))
     for step in range(1, settings.steps + 1):
         weights = parameters[:-1]
