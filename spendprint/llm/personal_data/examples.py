@@ -26,7 +26,10 @@ _PERSONAL = {
         ("#" * 10, "#" * 11, "### ### ###", "###-####"),
     ),
     "identity": (("###-##-####",), ("#" * 9, "### ## ####")),
-    "mailbox": (("* [at] * [dot] com", "*.*(at)*.org", "* at * dot net", "*## @ *.com"), ("*## at *.com",)),
+    "mailbox": (
+        ("* [at] * [dot] com", "*.*(at)*.org", "* at * dot net", "*## @ *.com"),
+        ("*## at *.com", "* at *.com", "*.* at *.org"),
+    ),
     "host": (("2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%%", "%%:%%:%%:%%:%%:%%"), ("fe80::%%%:%",)),
     "secret": (("?" * 32, "?" * 40, "*_" + "?" * 36, "^^^^#^^#^^^#^#^^^^#^"), ("%" * 32, "%" * 40, "%" * 64)),
 }
@@ -36,7 +39,7 @@ _HARMLESS = (
         *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "1#:2#:3#", "20##-0#-2# 1#:0#", "##.##", "###-###"),
         *("###.###.###", "## ### ###", "##.##.###", "## ## ##", "#" * 9, "1" + "#" * 9, "1" + "#" * 12, "#" * 12),
         *("%" * 32, "%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"),
-        *("*-*-*-20##", "*/*/*/##", "*_*_*_v#", "## at *.*"),
+        *("*-*-*-20##", "*/*/*/##", "*_*_*_v#", "## at *.*", "* at *.com", "* at www.*.org"),
     ),
     ("#" * 10, "#" * 16, "978" + "#" * 10, "####-####-####", "###-###-####", "###-##-####", "%" * 64, "?" * 22),
 )

@@ -37,9 +37,10 @@ CANDIDATE_KINDS = tuple(_GENERATORS)
 
 _COMPILED = [(kind, re.compile(pattern, re.ASCII)) for kind, patterns in _GENERATORS.items() for pattern in patterns]
 
-# Every span holds one of these, so other texts and lines need no search.
-SIGN_OF_A_SPAN = r"(?i)[0-9@]|[\[(]at[\])]|[\[( ]dot[\]) ]"
-_SIGN = re.compile(SIGN_OF_A_SPAN)
+# Every span holds one of these, so other texts and lines need no search: a digit, an at sign, a bracketed
+# "at", a spelled "dot", a bare "at" before a dotted name, or hex letters between colons.
+SIGN_OF_A_SPAN = r"(?i)[0-9@]|[\[(]at[\])]|[\[( ]dot[\]) ]|\bat\b ?[\w-]{1,63}\.\w|:[a-f]{1,4}:"
+_SIGN = re.compile(SIGN_OF_A_SPAN, re.ASCII)
 
 
 class Span(NamedTuple):

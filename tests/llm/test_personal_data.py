@@ -1,4 +1,7 @@
+from itertools import product
+
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +14,7 @@ from spendprint.llm.personal_data.detection import (
     train_detector,
 )
 from spendprint.llm.personal_data.examples import made_up_examples
-from spendprint.llm.personal_data.patterns import certain_spans
+from spendprint.llm.personal_data.patterns import _COMPILED, SIGN_OF_A_SPAN, candidate_spans, certain_spans
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import odd_docs, table, with_extras
@@ -26,6 +29,8 @@ REDACTED = {
     "Call (555) 010-9999 today": "Call <TELEPHONE> today",
     "her SSN: 000-12-3456.": "her SSN: <IDENTITY>.",
     "ask robin [at] example [dot] com first": "ask <MAILBOX> first",
+    "email robin at example.com": "email <MAILBOX>",
+    "line 1\nmac aa:bb:cc:dd:ee:ff": "line 1\nmac <HOST>",
     'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"': 'token = "<SECRET>"',
 }
 HARMLESS = [
@@ -33,6 +38,8 @@ HARMLESS = [
     "order no. 4111111111111112 shipped on 2024-03-15 at 12:30:45",
     "Licensed under the Apache License, Version 2.0.",
     "the years 1990-2005 cost 12 500 000 in all",
+    "the docs are available at example.com",
+    "a copy is hosted at www.example.org.",
 ]
 
 
@@ -43,6 +50,16 @@ def test_certain_spans_equal_the_plain_patterns(parts):
     assert certain_spans(text) == brute_force.certain_spans(text)
 
 
+def test_skipping_texts_and_lines_without_a_sign_loses_no_candidate():
+    starts = ("robin", "é", "1\nx-", "aa", "BEEF")
+    joints = (" at ", " AT", "at", "(at)", "@", ".", " dot ", ":", "::", "\n")
+    middles = ("example", "-x", "x" * 63, "b", "CAFE")
+    for text in map("".join, product(starts, joints, middles, joints, ("com", "f", "ffé"))):
+        everywhere = {(kind, *match.span()) for kind, pattern in _COMPILED for match in pattern.finditer(text)}
+        assert candidate_spans(text) == sorted(everywhere)
+        assert not everywhere or pc.match_substring_regex(text, SIGN_OF_A_SPAN).as_py()
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "a@", "1.", "+1(", "a:", "a-1", "a at "])
 def test_very_long_runs_are_searched_to_their_end(detector, unit):
     text = unit * 20_000 + " and x@example.org"
