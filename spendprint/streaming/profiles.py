@@ -22,7 +22,7 @@ from spendprint.operators.profiles import (
 )
 from spendprint.settings import PaymentRules
 from spendprint.sources import files
-from spendprint.sources.batch_tables import KeyedTable, MergingLog
+from spendprint.sources.batch_tables import CompactedLog, KeyedTable
 from spendprint.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Trigger, apply_batches, table_path
 
 # Stored history is divided by a hash of the card. The number must stay the same for the life of a folder.
@@ -55,8 +55,8 @@ class PaymentHistory:
         rows = self._addressed(payments)
         minutes, places = minute_summaries(rows, rules, _CARD_MONTH), places_paid(rows, _CARD)
         months, counts = period_summaries(minutes, _CARD_MONTH), place_counts(places, _CARD)
-        self._minutes = MergingLog(spark, files.join(folder, "minutes"), minutes.schema, [_MONTH, _BUCKET])
-        self._places = MergingLog(spark, files.join(folder, "places"), places.schema, [_BUCKET])
+        self._minutes = CompactedLog(spark, files.join(folder, "minutes"), minutes.schema, [_MONTH, _BUCKET])
+        self._places = CompactedLog(spark, files.join(folder, "places"), places.schema, [_BUCKET])
         self._months = KeyedTable(spark, files.join(folder, "months"), months.schema, _CARD_MONTH, [_BUCKET])
         self._counts = KeyedTable(spark, files.join(folder, "place_counts"), counts.schema, _CARD, [_BUCKET])
         self.profile_schema = profiles_from_summaries(merged_periods(months), counts).schema
