@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendprint.columns import TARGET
-from spendprint.learning.growth import MIN_GAIN
+from spendprint.learning.splits import MIN_GAIN
 from spendprint.operators.grids import every_combination
 from spendprint.operators.metrics import CLASS_COUNTS, score_counts
 from spendprint.operators.ordering import with_running_totals
