@@ -33,7 +33,7 @@ class DeliveredProfiles:
     def __init__(self, payments: DataFrame, folder: str, rules: PaymentRules = PaymentRules()) -> None:
         spark = payments.sparkSession
         self._history = PaymentHistory(payments, folder, rules)
-        self._receipts = BatchLog(spark, files.join(folder, "receipts"), _numbered(payments).schema)
+        self._receipts = BatchLog(spark, files.join(folder, "receipts"), _numbered(payments).schema, sort_by=[CARD])
         schema = StructType([*self._history.profile_schema, StructField("deliveries", ArrayType(IntegerType()))])
         self._table = KeyedTable(spark, table_path(folder), schema, [CARD])
 

@@ -9,12 +9,13 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from spendprint.columns import CARD, TARGET, TIME
 from spendprint.learning.scoring import score_cards
 from spendprint.learning.trees import TreeModel
-from spendprint.operators.joins import join_on
+from spendprint.operators.joins import by_key_size, join_on, possibly_among
 from spendprint.operators.portfolio import is_hidden_business
 from spendprint.operators.profiles import (
     PROFILED_COLUMNS,
     merged_periods,
     minute_summaries,
+    new_places,
     period_summaries,
     place_counts,
     places_paid,
@@ -55,8 +56,10 @@ class PaymentHistory:
         rows = self._addressed(payments)
         minutes, places = minute_summaries(rows, rules, _CARD_MONTH), places_paid(rows, _CARD)
         months, counts = period_summaries(minutes, _CARD_MONTH), place_counts(places, _CARD)
-        self._minutes = CompactedLog(spark, files.join(folder, "minutes"), minutes.schema, [_MONTH, _BUCKET])
-        self._places = CompactedLog(spark, files.join(folder, "places"), places.schema, [_BUCKET])
+        self._minutes = CompactedLog(
+            spark, files.join(folder, "minutes"), minutes.schema, [_MONTH, _BUCKET], sort_by=[CARD, "first_micros"]
+        )
+        self._places = CompactedLog(spark, files.join(folder, "places"), places.schema, [_BUCKET], sort_by=[CARD])
         self._months = KeyedTable(spark, files.join(folder, "months"), months.schema, _CARD_MONTH, [_BUCKET])
         self._counts = KeyedTable(spark, files.join(folder, "place_counts"), counts.schema, _CARD, [_BUCKET])
         self.profile_schema = profiles_from_summaries(merged_periods(months), counts).schema
@@ -75,22 +78,27 @@ class PaymentHistory:
         finally:
             rows.unpersist()
         counts = self._counts.upserted_by(batch)
-        card_months = _touched_by(counts, self._months.read(nearby), [CARD])
-        return profiles_from_summaries(merged_periods(card_months), counts), nearby
+        cards = merged_periods(self._months.read(nearby, spread_by=CARD))
+        return profiles_from_summaries(_touched_by(counts, cards, [CARD]), counts), nearby
 
     def _addressed(self, payments: DataFrame) -> DataFrame:
         month = F.coalesce(F.year(TIME) * 100 + F.month(TIME), F.lit(_UNKNOWN_MONTH))
         return payments.select(*PROFILED_COLUMNS, self.bucket, month.alias(_MONTH))
 
     def _redo_months(self, batch: int, rows: DataFrame, nearby: Column) -> None:
-        arrived = self._minutes.append(batch, minute_summaries(rows, self._rules, _CARD_MONTH))
-        affected = _touched_by(arrived, self._minutes.read_before(batch).where(nearby), _CARD_MONTH)
+        def summarised(payments: DataFrame) -> DataFrame:
+            return minute_summaries(payments, self._rules, _CARD_MONTH)
+
+        # An ordinary card seldom pays twice in a minute, so its payments are smaller to shuffle than their summaries.
+        minutes = by_key_size(rows, [CARD], lambda payments: summarised(payments.repartition(CARD)), summarised)
+        arrived = self._minutes.append(batch, minutes, gather=False)
+        # A card month that passes by chance comes with all its minutes, so it gets the summary that it had.
+        affected = possibly_among(self._minutes.read_before(batch).where(nearby), arrived, _CARD_MONTH)
         self._months.upsert(batch, period_summaries(arrived.unionByName(affected), _CARD_MONTH))
 
     def _count_new_places(self, batch: int, rows: DataFrame, nearby: Column) -> None:
-        # Joined on card and place together, so that a pooled card's merchants spread over all tasks.
-        places, known = places_paid(rows, _CARD), self._places.read_before(batch).where(nearby)
-        new = self._places.append(batch, join_on(places, known, places.columns, "left_anti"))
+        known = possibly_among(self._places.read_before(batch).where(nearby), rows, [CARD])
+        new = self._places.append(batch, new_places(rows, known, _CARD), gather=False)
         parts = place_counts(new, _CARD).unionByName(_touched_by(rows, self._counts.read(nearby), [CARD]))
         totals = [F.sum(name).alias(name) for name in ("merchants", "categories")]
         self._counts.upsert(batch, parts.groupBy(*_CARD).agg(*totals))

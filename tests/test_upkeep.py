@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from spendprint.columns import POSTED
 from spendprint.errors import ChangedDeliveryError, MissingInputError, SchemaError
 from spendprint.learning.trees import Tree, TreeModel
+from spendprint.operators import joins
 from spendprint.plans import upkeep
 from spendprint.plans.sql import sql_for
-from spendprint.sources.batch_tables import KeyedTable
+from spendprint.sources.batch_tables import BatchLog, KeyedTable
 from spendprint.sources.payments import labelled_payments
 from spendprint.sources.warehouse import Warehouse
 from spendprint.streaming.deliveries import DeliveredProfiles
-from spendprint.streaming.profiles import start_watchlist
+from spendprint.streaming.profiles import PaymentHistory, start_watchlist
 from spendprint.streaming.scores import LatestScores
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -211,3 +212,41 @@ def test_a_batch_does_not_read_the_history_of_buckets_that_it_leaves_alone(spark
 
     deliver_payments(source, [payment("B", "2024-01-04 10:00:00")])
     assert_matches_sql(upkeep.stream_card_features(spark, source, output), sql_for("card_features_build"), source)
+
+
+def test_stored_minutes_and_places_are_shuffled_once_in_a_delivery(spark, odd, tmp_path, monkeypatch):
+    history = PaymentHistory(odd.payments(), tmp_path)
+    history.add(0, odd.payments())
+    append, shuffled_scans = BatchLog.append, []
+
+    def recording(log, batch, rows, *arguments):
+        shuffled_scans.extend(shuffles_above_scans(rows._jdf.queryExecution().executedPlan().initialPlan()))
+        append(log, batch, rows, *arguments)
+
+    def shuffles_above_scans(plan, shuffles=0):
+        if plan.nodeName().startswith("Scan parquet"):
+            yield plan.relation().location().rootPaths().mkString(), shuffles
+        # What follows the grouping by month has a row per card and month, and no longer one per payment.
+        is_per_payment = not any(f"{name}#" in plan.output().mkString() for name in ("days", "merchants"))
+        for at in range(plan.children().size()):
+            is_counted = plan.nodeName() == "Exchange" and is_per_payment
+            yield from shuffles_above_scans(plan.children().apply(at), shuffles + is_counted)
+
+    monkeypatch.setattr(BatchLog, "append", recording)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history.add(1, odd.payments())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    earlier = ("minutes/batch=0", "places/batch=0")
+    assert [shuffles for path, shuffles in shuffled_scans if path.endswith(earlier)] == [1, 1]
+
+
+def test_card_months_that_pass_the_bitmap_by_chance_keep_their_figures(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
+    source, cards = tmp_path / "source", [None, *map(str, range(200))]
+    first = [payment(card, f"2024-01-0{day} 10:00:00", day, posted="2024-01-09") for card in cards for day in (2, 6)]
+    late = [payment(card, "2024-01-04 09:30:00", 50, merchant="m2", posted="2024-02-01") for card in cards[::2]]
+    deliver_payments(source, late, first)
+    merged = upkeep.card_features_upsert(spark, source, tmp_path / "output")
+    assert_matches_sql(merged, sql_for("card_features_upsert"), source)
